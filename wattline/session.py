@@ -67,3 +67,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark)
     base = root[len("file:"):] if root.startswith("file:") else root
     return os.path.join(base, "wattline", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (grouped pandas functions) call this
+    first; the zipped package goes to the shared folder and is distributed
+    with ``addPyFile``, the standard way to ship code to a cluster.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = run_folder(spark, "package")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "wattline.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
