@@ -1,0 +1,57 @@
+"""The daily history features of the boosted-tree model, computed for one
+series in pandas so that training rows and recursive forecast steps share
+one definition.  Every window ends the day before the row."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+LAGS = [1, 2, 3, 7, 14, 21, 28]
+WINDOWS = [3, 7, 14, 21, 30]
+ALPHAS = {"ema_0_1": 0.1, "ema_0_3": 0.3, "ema_0_5": 0.5}
+# Daily weather numbers used by the daily models.
+WEATHER = ["temperatureMax", "temperatureMin", "windBearing", "windSpeed", "dewPoint", "cloudCover", "pressure",
+           "visibility", "humidity", "uvIndex", "moonPhase"]
+
+
+def feature_names() -> list[str]:
+    names = [f"lag_{k}" for k in LAGS]
+    names += [f"rolling_{s}_{n}" for n in WINDOWS for s in ("mean", "std", "min", "max")]
+    names += list(ALPHAS)
+    names += ["day", "week_of_year", "quarter", "dayofweek", "month", "dayofyear", "is_weekend", "is_month_start",
+              "is_month_end", "dow_sin", "dow_cos", "month_sin", "month_cos", "doy_sin", "doy_cos", "is_holiday"]
+    names += WEATHER + ["temp_humidity", "temp_difference"]
+    return names
+
+
+def history_features(frame: pd.DataFrame, value: str = "Conso_kWh") -> pd.DataFrame:
+    """Features for every row of one area's frame (sorted by Date, holding
+    the value, the weather columns and is_holiday)."""
+    s = frame[value].astype(float).reset_index(drop=True)
+    prev = s.shift(1)
+    out = {f"lag_{k}": s.shift(k) for k in LAGS}
+    for n in WINDOWS:
+        r = prev.rolling(n, min_periods=n)
+        out[f"rolling_mean_{n}"] = r.mean()
+        out[f"rolling_std_{n}"] = r.std(ddof=1)
+        out[f"rolling_min_{n}"] = r.min()
+        out[f"rolling_max_{n}"] = r.max()
+    for name, a in ALPHAS.items():
+        out[name] = s.ewm(alpha=a, adjust=True, ignore_na=False).mean().shift(1)
+    d = pd.to_datetime(pd.Series(frame["Date"].to_numpy()))
+    dow = d.dt.weekday
+    iso = d.dt.isocalendar()
+    out.update({
+        "day": d.dt.day, "week_of_year": iso["week"].astype(int), "quarter": d.dt.quarter, "dayofweek": dow,
+        "month": d.dt.month, "dayofyear": d.dt.dayofyear, "is_weekend": (dow >= 5).astype(int),
+        "is_month_start": d.dt.is_month_start.astype(int), "is_month_end": d.dt.is_month_end.astype(int),
+        "dow_sin": np.sin(2 * np.pi * dow / 7), "dow_cos": np.cos(2 * np.pi * dow / 7),
+        "month_sin": np.sin(2 * np.pi * d.dt.month / 12), "month_cos": np.cos(2 * np.pi * d.dt.month / 12),
+        "doy_sin": np.sin(2 * np.pi * d.dt.dayofyear / 365), "doy_cos": np.cos(2 * np.pi * d.dt.dayofyear / 365),
+        "is_holiday": frame["is_holiday"].astype(float).reset_index(drop=True)})
+    for c in WEATHER:
+        out[c] = frame[c].astype(float).reset_index(drop=True)
+    out["temp_humidity"] = out["temperatureMax"] * out["humidity"]
+    out["temp_difference"] = out["temperatureMax"] - out["temperatureMin"]
+    return pd.DataFrame(out)[feature_names()]
