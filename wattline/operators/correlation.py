@@ -24,6 +24,8 @@ def pairwise_correlations(df: DataFrame, group_cols: list[str], cols: list[str])
         for a, b in pairs])).alias("p")).select(*group_cols, "p.*")
     g = long.groupBy(*group_cols, "col_a", "col_b").agg(
         pearson("x", "y").alias("r"), F.regr_count("y", "x").alias("n"))
-    mirrored = g.where(F.col("col_a") != F.col("col_b")).select(
-        *group_cols, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n")
-    return g.unionByName(mirrored)
+    same = F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b"))
+    swapped = F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(same)).otherwise(F.array(same, swapped))
+    return g.select(*group_cols, F.explode(both).alias("p"), "r", "n").select(
+        *group_cols, F.col("p.a").alias("col_a"), F.col("p.b").alias("col_b"), "r", "n")

@@ -10,7 +10,7 @@ from ..functions.calendar import day_name, epoch_seconds, weather_day
 from ..functions.numeric import cdd, hdd, nan_to_null, round_half_even
 from ..operators.neighbours import linear_between, nearest_non_null
 from ..operators.ordering import global_position
-from ..session import run_folder
+from ..session import materialize, run_folder
 from ..sources.catalog import read_table
 from ..sources.schemas import DAILY_WEATHER_DOUBLES, DAILY_WEATHER_TIMES, HOURLY_WEATHER_DOUBLES
 from ..sources.sinks import write_and_reload
@@ -24,15 +24,17 @@ def hourly_observations(spark: SparkSession, root: str) -> DataFrame:
     position, trailing gaps with the last value, leading gaps left null."""
     raw = read_table(spark, root, "weather_hourly")
     on_hour = (F.minute("time") == 0) & (F.second("time") == 0)
-    rows = raw.where(F.col("time").isNotNull() & on_hour).distinct()
-    hourly = rows.groupBy("time").agg(
+    # One shuffle by day serves the de-duplication, the per-hour aggregate and
+    # the day-block windows below.
+    rows = raw.where(F.col("time").isNotNull() & on_hour).withColumn("_day", F.to_date("time")).repartition("_day")
+    hourly = rows.distinct().groupBy("_day", "time").agg(
         *[F.avg(nan_to_null(c)).alias(c) for c in HOURLY_WEATHER_DOUBLES],
         F.min("precipType").alias("precipType"), F.min("icon").alias("icon"))
-    pos = global_position(hourly, F.to_date("time"), ["time"], "_pos")
-    nb = nearest_non_null(pos, F.to_date("time"), "_pos", ["pressure"])
+    pos = materialize(global_position(hourly, F.col("_day"), ["time"], "_pos"))
+    nb = nearest_non_null(pos, F.col("_day"), "_pos", ["pressure"])
     filled = F.coalesce(linear_between("pressure", F.col("_pos"), "_prev_pressure", "_next_pressure"),
                         F.col("_prev_pressure")["v"])
-    return nb.withColumn("pressure", filled).drop("_pos", "_prev_pressure", "_next_pressure")
+    return nb.withColumn("pressure", filled).drop("_pos", "_prev_pressure", "_next_pressure", "_day")
 
 
 def half_hour_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,7 @@ def half_hour_weather(spark: SparkSession, root: str) -> DataFrame:
         F.col("d").cast("timestamp_ntz") + F.expr("INTERVAL 1410 MINUTES"),
         F.expr("INTERVAL 30 MINUTES"))).alias("time")).where(
         (F.col("time") >= F.col("a")) & (F.col("time") <= F.col("b"))).select("time")
-    grid = steps.join(hourly, "time", "left").withColumn("_sec", epoch_seconds("time"))
+    grid = materialize(steps.join(hourly, "time", "left").withColumn("_sec", epoch_seconds("time")))
     cols = HOURLY_WEATHER_DOUBLES + ["precipType", "icon"]
     nb = nearest_non_null(grid, F.to_date("time"), "_sec", cols)
     out = {c: round_half_even(linear_between(c, F.col("_sec"), f"_prev_{c}", f"_next_{c}"), 2)

@@ -96,3 +96,13 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df, job: str = "intermediate"):
+    """Cut a plan's lineage by writing the rows once to a new folder under
+    the shared root and reading them back, so that a small intermediate
+    table used by several branches is computed once (and survives the loss
+    of an executor).  Unlike ``checkpoint``, the rows are computed one time."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
