@@ -87,3 +87,22 @@ def correlation_strength(spark: SparkSession, root: str) -> DataFrame:
     long = g.select("Acorn", "_tot", F.explode(F.array(*[
         F.struct(F.lit(s).alias("strength"), F.col(s).alias("n")) for s in STRENGTHS])).alias("x"))
     return long.select("Acorn", "x.strength", "x.n", (F.col("x.n") / F.col("_tot")).alias("share"))
+
+
+AUTOCORR_LAGS = list(range(1, 15))
+
+
+def load_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
+    """Per area, Pearson r of daily consumption with itself 1 to 14 calendar
+    days earlier (pairs where both days are known), the profile behind the
+    choice of lags for the daily models."""
+    from ..operators.windows import calendar_lags
+    s = daily_series(spark, root).select("area", "Date", "Conso_kWh")
+    s = calendar_lags(s, ["area"], "Date", "Conso_kWh", {f"_l{k}": k for k in AUTOCORR_LAGS})
+    g = s.groupBy("area").agg(*[F.struct(pearson("Conso_kWh", f"_l{k}").alias("r"),
+                                         F.regr_count("Conso_kWh", f"_l{k}").alias("n")).alias(f"_c{k}")
+                                for k in AUTOCORR_LAGS])
+    long = g.select("area", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"_c{k}.r").alias("r"), F.col(f"_c{k}.n").alias("n"))
+        for k in AUTOCORR_LAGS])).alias("x"))
+    return long.select("area", "x.lag", "x.r", "x.n")
