@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -31,7 +33,10 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     ``df`` must already hold no NaN in ``value_col`` (nulls are skipped).
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    # The projected values feed three passes below; writing them once keeps
+    # the upstream work (scans, version resolution) from running three times.
+    vals = materialize(df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()),
+                       "quantile_input")
     delta = 3.0 / accuracy
     bracket_probs = []
     for p in probs:

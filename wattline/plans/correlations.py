@@ -21,7 +21,7 @@ DAILY_LAG_VARS = ["temperatureMax", "temperatureMin", "humidity", "windSpeed", "
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r and pair count for every ordered pair of daily consumption and
     the 17 daily weather variables, per segment."""
-    s = daily_series(spark, root).select("Acorn", "Date", "Conso_kWh")
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).select("Acorn", "Date", "Conso_kWh")
     w = weather_by_day(spark, root).select("day", *DAILY_WEATHER_DOUBLES)
     # One weather row per day: bounded by the calendar, broadcast.
     j = s.join(F.broadcast(w), s["Date"] == w["day"])
@@ -42,7 +42,7 @@ def _lagged(load: DataFrame, weather: DataFrame, time_col: str, wtime: str, lags
 
 
 def hourly_lagged(spark: SparkSession, root: str) -> DataFrame:
-    s = halfhourly_series(spark, root).where(F.minute("DateTime") == 0).select(
+    s = halfhourly_series(spark, root, ["Acorn", "Conso_moy"]).where(F.minute("DateTime") == 0).select(
         "Acorn", "DateTime", F.col("Conso_moy").alias("y"))
     raw = read_table(spark, root, "weather_hourly").select("time", *HOURLY_LAG_VARS).distinct()
     w = raw.groupBy("time").agg(*[F.avg(nan_to_null(v)).alias(v) for v in HOURLY_LAG_VARS])
@@ -51,7 +51,7 @@ def hourly_lagged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_lagged(spark: SparkSession, root: str) -> DataFrame:
-    s = daily_series(spark, root).select("Acorn", "Date", F.col("Conso_kWh").alias("y"))
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).select("Acorn", "Date", F.col("Conso_kWh").alias("y"))
     w = weather_by_day(spark, root).select("day", *[nan_to_null(v).alias(v) for v in DAILY_LAG_VARS])
     out = _lagged(s, w, "Date", "day", list(range(1, 8)), DAILY_LAG_VARS, "day", lambda d, k: F.date_sub(d, k))
     return out.withColumn("r", F.coalesce("r", F.lit(0.0)))
@@ -97,7 +97,7 @@ def load_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     days earlier (pairs where both days are known), the profile behind the
     choice of lags for the daily models."""
     from ..operators.windows import calendar_lags
-    s = daily_series(spark, root).select("area", "Date", "Conso_kWh")
+    s = daily_series(spark, root, ["Conso_kWh"]).select("area", "Date", "Conso_kWh")
     s = calendar_lags(s, ["area"], "Date", "Conso_kWh", {f"_l{k}": k for k in AUTOCORR_LAGS})
     g = s.groupBy("area").agg(*[F.struct(pearson("Conso_kWh", f"_l{k}").alias("r"),
                                          F.regr_count("Conso_kWh", f"_l{k}").alias("n")).alias(f"_c{k}")

@@ -15,7 +15,7 @@ from .inputs import daily_series, holiday_dates, with_holiday_flag
 
 
 def _values(spark: SparkSession, root: str) -> DataFrame:
-    return daily_series(spark, root).where(F.col("Conso_kWh").isNotNull())
+    return daily_series(spark, root, ["Acorn", "Conso_kWh"]).where(F.col("Conso_kWh").isNotNull())
 
 
 def _fences(q: DataFrame, k: float = 1.5) -> DataFrame:
@@ -135,7 +135,7 @@ def day_type_ttest(spark: SparkSession, root: str, alpha: float = 0.05) -> DataF
 
 def holiday_readings(spark: SparkSession, root: str) -> DataFrame:
     """Current daily readings dated on a holiday (once even if listed twice)."""
-    s = daily_series(spark, root)
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"])
     h = F.broadcast(holiday_dates(spark, root))
     return s.join(h, s["Date"] == h["_hday"], "left_semi").select("area", "Acorn", "Date", "Conso_kWh")
 

@@ -192,7 +192,7 @@ def align_model_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
-    return daily_series(spark, root).select("area", "Date", "Conso_kWh")
+    return daily_series(spark, root, ["Conso_kWh"]).select("area", "Date", "Conso_kWh")
 
 
 def row_lags(spark: SparkSession, root: str) -> DataFrame:

@@ -12,16 +12,30 @@ from ..operators.versions import latest_versions
 from ..sources.catalog import read_table
 
 
-def daily_series(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every (area, Date) of the daily feed, NaN as null."""
-    df = latest_versions(read_table(spark, root, "daily_load"), ["area", "Date"])
-    return df.withColumn("Conso_kWh", nan_to_null("Conso_kWh"))
+def _narrow(df: DataFrame, keys: list[str], cols: list[str] | None) -> DataFrame:
+    """Keep only the columns a job needs before versions are resolved: the
+    resolution packs the other columns into one struct, which Catalyst cannot
+    prune afterwards, so pruning here is what keeps the scan narrow."""
+    if cols is None:
+        return df
+    keep = keys + ["received_at"] + [c for c in cols if c not in keys and c != "received_at"]
+    return df.select(*keep)
 
 
-def halfhourly_series(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every (area, DateTime) of the half-hourly feed, NaN as null."""
-    df = latest_versions(read_table(spark, root, "halfhourly_load"), ["area", "DateTime"])
-    return df.withColumn("Conso_moy", nan_to_null("Conso_moy"))
+def daily_series(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Current version of every (area, Date) of the daily feed, NaN as null;
+    ``cols`` limits the columns carried (all by default)."""
+    raw = _narrow(read_table(spark, root, "daily_load"), ["area", "Date"], cols)
+    df = latest_versions(raw, ["area", "Date"])
+    return df.withColumn("Conso_kWh", nan_to_null("Conso_kWh")) if "Conso_kWh" in df.columns else df
+
+
+def halfhourly_series(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Current version of every (area, DateTime) of the half-hourly feed, NaN
+    as null; ``cols`` limits the columns carried (all by default)."""
+    raw = _narrow(read_table(spark, root, "halfhourly_load"), ["area", "DateTime"], cols)
+    df = latest_versions(raw, ["area", "DateTime"])
+    return df.withColumn("Conso_moy", nan_to_null("Conso_moy")) if "Conso_moy" in df.columns else df
 
 
 def weather_by_day(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from .inputs import daily_series, halfhourly_series
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily kWh per household of each area, summed from current half-hourly readings."""
-    s = halfhourly_series(spark, root)
+    s = halfhourly_series(spark, root, ["Acorn", "Date", "Conso_moy"])
     return s.groupBy("area", "Date").agg(
         F.min("Acorn").alias("Acorn"), F.sum("Conso_moy").alias("daily_kwh"),
         F.count("Conso_moy").alias("n_slots"))
@@ -23,7 +23,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_downsample(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means on a complete grid of left-closed, start-labelled hours per area."""
-    s = halfhourly_series(spark, root).withColumn("hour_start", F.date_trunc("hour", "DateTime").cast("timestamp_ntz"))
+    s = halfhourly_series(spark, root, ["Conso_moy"]).withColumn("hour_start", F.date_trunc("hour", "DateTime").cast("timestamp_ntz"))
     binned = s.groupBy("area", "hour_start").agg(F.avg("Conso_moy").alias("mean_kwh"),
                                                  F.count("Conso_moy").alias("n"))
     spine = (binned.groupBy("area").agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
@@ -34,7 +34,7 @@ def hourly_downsample(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily kWh per segment at five calendar grains in one grouping-sets pass."""
-    s = daily_series(spark, root).where(F.col("Conso_kWh").isNotNull()).select(
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).where(F.col("Conso_kWh").isNotNull()).select(
         "Acorn", "Conso_kWh", season("Date").alias("season"), weekday("Date").alias("weekday"),
         iso_week("Date").alias("iso_week"), F.month("Date").cast("int").alias("month"))
     g = s.groupingSets(
@@ -51,7 +51,7 @@ def calendar_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hh_values(spark: SparkSession, root: str) -> DataFrame:
-    return halfhourly_series(spark, root).where(F.col("Conso_moy").isNotNull())
+    return halfhourly_series(spark, root, ["Acorn", "Conso_moy"]).where(F.col("Conso_moy").isNotNull())
 
 
 def hour_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +123,8 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
 def density_curve(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density of daily kWh per segment on an even grid from
     min to max, bandwidth s * n^(-1/5)."""
-    s = daily_series(spark, root).where(F.col("Conso_kWh").isNotNull()).select("Acorn", F.col("Conso_kWh").alias("v"))
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).where(F.col("Conso_kWh").isNotNull()).select(
+        "Acorn", F.col("Conso_kWh").alias("v"))
     st = s.groupBy("Acorn").agg(F.count("v").alias("n"), F.stddev_samp("v").alias("sd"),
                                 F.min("v").alias("lo"), F.max("v").alias("hi"))
     st = st.where((F.col("n") >= 2) & (F.col("sd") > 0)).withColumn(
@@ -161,7 +162,7 @@ def approx_quantile_profiles(spark: SparkSession, root: str, accuracy: int = 100
 
 def season_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Segment x season matrices of mean, CV and range of daily kWh."""
-    s = daily_series(spark, root).where(F.col("Conso_kWh").isNotNull())
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).where(F.col("Conso_kWh").isNotNull())
     g = s.groupBy("Acorn", season("Date").alias("season")).agg(
         F.avg("Conso_kWh").alias("mean"), F.stddev_samp("Conso_kWh").alias("sd"),
         F.min("Conso_kWh").alias("lo"), F.max("Conso_kWh").alias("hi"))
@@ -176,7 +177,7 @@ def season_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_period(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Each area's readings from its last ``days`` days, inclusive."""
-    s = halfhourly_series(spark, root)
+    s = halfhourly_series(spark, root, ["Conso_moy"])
     last = F.max("DateTime").over(Window.partitionBy("area"))
     return s.select("area", "DateTime", "Conso_moy", last.alias("_last")).where(
         F.col("DateTime") >= F.col("_last") - F.expr(f"INTERVAL {days} DAYS")).drop("_last")
@@ -184,7 +185,7 @@ def trailing_period(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
 
 def series_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first and last ``n`` rows of each area's daily history."""
-    s = daily_series(spark, root)
+    s = daily_series(spark, root, ["Conso_kWh"])
     asc = F.row_number().over(Window.partitionBy("area").orderBy("Date"))
     desc = F.row_number().over(Window.partitionBy("area").orderBy(F.col("Date").desc()))
     r = s.select("area", "Date", "Conso_kWh", asc.alias("a"), desc.alias("d")).where(

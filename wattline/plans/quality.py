@@ -96,7 +96,7 @@ def category_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of daily consumption per segment."""
-    s = daily_series(spark, root).where(F.col("Conso_kWh").isNotNull())
+    s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).where(F.col("Conso_kWh").isNotNull())
     moments = s.groupBy("Acorn").agg(
         F.avg("Conso_kWh").alias("mean"), F.stddev_samp("Conso_kWh").alias("std"),
         F.min("Conso_kWh").alias("min"), F.max("Conso_kWh").alias("max"))
