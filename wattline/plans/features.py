@@ -45,7 +45,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 def intraday_rows(spark: SparkSession, root: str, weather: DataFrame | None = None) -> DataFrame:
     """Current half-hourly load joined to the clean half-hourly weather at the
     same time, with holiday flag and calendar parts."""
-    s = halfhourly_series(spark, root)
+    s = halfhourly_series(spark, root, ["Acorn", "nb_clients", "Conso_moy"])
     w = (weather if weather is not None else half_hour_weather(spark, root)).drop("apparentTemperature", "day_of_week")
     # The weather grid is one row per half-hour of the covered period (fixed by
     # the time span, not by the number of series), so it is broadcast.
@@ -75,7 +75,7 @@ def daily_join(spark: SparkSession, root: str, complete: bool = True) -> DataFra
     """Current daily load inner-joined to the weather of its day (complete
     rows only by default).  The weather side holds one row per day, a bound
     set by the calendar, so it is broadcast."""
-    s = daily_series(spark, root)
+    s = daily_series(spark, root, ["Acorn", "nb_clients", "Conso_kWh"])
     w = complete_weather_by_day(spark, root) if complete else weather_by_day(spark, root)
     return s.join(F.broadcast(w), s["Date"] == w["day"]).drop("day")
 
@@ -149,12 +149,18 @@ def advanced_features(df: DataFrame, value: str = "Conso_kWh", drop_warmup: bool
 def advanced_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and write the wide daily feature table for boosted-tree models."""
     df = advanced_features(daily_join(spark, root))
+    feats = [f"lag_{k}" for k in ADV_LAGS] + [f"rolling_{s}_{n}" for n in ADV_WINDOWS
+                                              for s in ("mean", "std", "min", "max")] + list(ADV_ALPHAS)
+    cal_cols = ["day", "week_of_year", "quarter", "dayofweek", "month", "dayofyear", "is_weekend", "is_month_start",
+                "is_month_end", "dow_sin", "dow_cos", "month_sin", "month_cos", "doy_sin", "doy_cos"]
+    df = df.select("area", "Acorn", "Date", "Conso_kWh", *feats, *cal_cols, *DAILY_MODEL_WEATHER, "icon",
+                   "precipType", "temp_humidity", "temp_difference")
     return write_and_reload(spark, df, out or run_folder(spark, "advanced_feature_table"))
 
 
 def left_join_weather(spark: SparkSession, root: str) -> DataFrame:
     """Every current daily row with the weather of its day, null when absent."""
-    s = daily_series(spark, root)
+    s = daily_series(spark, root, ["Conso_kWh"])
     w = weather_by_day(spark, root).select("day", "temperatureMax", "temperatureMin", "humidity", "cloudCover")
     w = w.withColumn("_hit", F.lit(True))
     j = s.join(F.broadcast(w), s["Date"] == w["day"], "left")

@@ -71,7 +71,12 @@ def clean_hourly_weather(spark: SparkSession, root: str, out: str | None = None)
 def complete_daily_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather rows with no null in any column, summary and all
     timestamps except ``time`` dropped, repeats once, with the described day."""
-    w = read_table(spark, root, "weather_daily").dropna(how="any")
+    w = read_table(spark, root, "weather_daily")
+    # Null in any column (NaN is a value here, unlike dropna's rule).
+    complete = None
+    for c in w.columns:
+        complete = F.col(c).isNotNull() if complete is None else (complete & F.col(c).isNotNull())
+    w = w.where(complete)
     keep = [c for c in w.columns if c not in ("summary",) and (c == "time" or c not in DAILY_WEATHER_TIMES)]
     w = w.select(*keep).distinct()
     return w.select(weather_day("time").alias("day"), "time", *DAILY_WEATHER_DOUBLES, "icon", "precipType")
@@ -136,7 +141,7 @@ def winter_climatology(spark: SparkSession, root: str) -> DataFrame:
     weather = wl.groupBy("variable").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
                                          F.count("v").alias("n")).select(
         F.lit(None).cast("string").alias("area"), "variable", "mean", "std", "n")
-    d = daily_series(spark, root).where(F.month("Date").isin(12, 1, 2))
+    d = daily_series(spark, root, ["nb_clients"]).where(F.month("Date").isin(12, 1, 2))
     clients = d.groupBy("area").agg(F.avg("nb_clients").alias("mean"), F.stddev_samp("nb_clients").alias("std"),
                                     F.count("nb_clients").alias("n")).select(
         "area", F.lit("nb_clients").alias("variable"), "mean", "std", "n")
