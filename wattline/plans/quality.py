@@ -182,7 +182,9 @@ def missing_dates(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per day of reading: distinct rows, rows arriving over a day late, the
     largest delay and the number of corrected keys."""
-    raw = read_table(spark, root, "halfhourly_load").distinct()
+    # One shuffle by reading key serves both the exact-copy removal and the
+    # per-key counts (hash partitioning on a subset of both groupings).
+    raw = read_table(spark, root, "halfhourly_load").repartition("area", "DateTime").distinct()
     delay = F.timestamp_diff("SECOND", F.col("DateTime") + F.expr("INTERVAL 30 MINUTES"), F.col("received_at"))
     per_key = raw.groupBy("Date", "area", "DateTime").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > 86400).alias("late"),
