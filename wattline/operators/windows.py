@@ -145,8 +145,9 @@ def interpolate_linear(df: DataFrame, keys: list[str], order: str, value: str, o
     df = df.withColumn("_prev", F.last(pt, ignorenulls=True).over(fwd)) \
            .withColumn("_next", F.last(pt, ignorenulls=True).over(bwd))
     prev, nxt = F.col("_prev"), F.col("_next")
-    interp = prev["x"] + (nxt["x"] - prev["x"]) * F.try_divide(
-        (F.col("_pos") - prev["p"]).cast("double"), (nxt["p"] - prev["p"]).cast("double"))
+    # NumPy interp arithmetic (slope times offset plus start), as pandas uses.
+    slope = F.try_divide(nxt["x"] - prev["x"], (nxt["p"] - prev["p"]).cast("double"))
+    interp = slope * (F.col("_pos") - prev["p"]).cast("double") + prev["x"]
     filled = (F.when(F.col(value).isNotNull(), F.col(value))
               .when(prev.isNotNull() & nxt.isNotNull(), interp)
               .when(prev.isNotNull(), prev["x"]))

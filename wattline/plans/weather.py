@@ -51,7 +51,7 @@ def half_hour_weather(spark: SparkSession, root: str) -> DataFrame:
     grid = materialize(steps.join(hourly, "time", "left").withColumn("_sec", epoch_seconds("time")))
     cols = HOURLY_WEATHER_DOUBLES + ["precipType", "icon"]
     nb = nearest_non_null(grid, F.to_date("time"), "_sec", cols)
-    out = {c: round_half_even(linear_between(c, F.col("_sec"), f"_prev_{c}", f"_next_{c}"), 2)
+    out = {c: round_half_even(linear_between(c, F.col("_sec"), f"_prev_{c}", f"_next_{c}", unit=1_000_000_000), 2)
            for c in HOURLY_WEATHER_DOUBLES}
     out.update({c: F.col(f"_prev_{c}")["v"] for c in ["precipType", "icon"]})
     out["day_of_week"] = day_name("time")
