@@ -32,6 +32,7 @@ def test_relational_helpers(spark):
 
 def test_read_locale_csv(spark, scratch):
     path = os.path.join(scratch, "t.csv")
+    # A made-up two-line export in the decimal-comma layout, for the test.
     with open(path, "w") as f:
         f.write("DateTime;Temperature\n2014-01-01;7,24\n2014-01-01 00:30:00;n/a\n")
     rows = read_locale_csv(spark, path, ["DateTime", "Temperature"], ["Temperature"]).collect()
