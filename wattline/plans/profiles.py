@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import DAY_NAMES, SEASONS, iso_week, season, weekday
+from ..operators.ordering import rank_within
+from ..session import materialize
 from ..operators.quantiles import exact_quantiles
 from .inputs import daily_series, halfhourly_series
 
@@ -142,11 +144,11 @@ def density_curve(spark: SparkSession, root: str, points: int = 100) -> DataFram
 def load_duration_curve(spark: SparkSession, root: str) -> DataFrame:
     """Half-hourly values per area in descending order against the percent of
     time each is exceeded (100 * i / n, i from 0)."""
-    s = _hh_values(spark, root).select("area", F.col("Conso_moy").alias("value"))
-    w = Window.partitionBy("area").orderBy(F.col("value").desc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("area"))
-    out = s.select("area", (F.row_number().over(w) - 1).cast("long").alias("i"), "value", n.alias("n"))
-    return out.select("area", "i", "value", (F.lit(100.0) * F.col("i") / F.col("n")).alias("pct"))
+    # The two-column values feed three passes: written once, read three times.
+    s = materialize(_hh_values(spark, root).select("area", F.col("Conso_moy").alias("value")), "duration_values")
+    ranked = rank_within(s, ["area"], "value", "i", descending=True)
+    n = s.groupBy("area").agg(F.count(F.lit(1)).alias("n"))
+    return ranked.join(n, "area").select("area", "i", "value", (F.lit(100.0) * F.col("i") / F.col("n")).alias("pct"))
 
 
 def approx_quantile_profiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
