@@ -153,8 +153,10 @@ def advanced_feature_table(spark: SparkSession, root: str, out: str | None = Non
                                               for s in ("mean", "std", "min", "max")] + list(ADV_ALPHAS)
     cal_cols = ["day", "week_of_year", "quarter", "dayofweek", "month", "dayofyear", "is_weekend", "is_month_start",
                 "is_month_end", "dow_sin", "dow_cos", "month_sin", "month_cos", "doy_sin", "doy_cos"]
-    df = df.select("area", "Acorn", "Date", "Conso_kWh", *feats, *cal_cols, *DAILY_MODEL_WEATHER, "icon",
-                   "precipType", "temp_humidity", "temp_difference")
+    first = ["area", "Date", "Conso_kWh", "lag_1", "lag_7", "lag_28", "rolling_mean_3", "rolling_std_30",
+             "rolling_max_30", "ema_0_1", "ema_0_5", "week_of_year", "quarter", "temp_humidity", "temp_difference"]
+    rest = [c for c in ["Acorn", *feats, *cal_cols, *DAILY_MODEL_WEATHER, "icon", "precipType"] if c not in first]
+    df = df.select(*first, *rest)
     return write_and_reload(spark, df, out or run_folder(spark, "advanced_feature_table"))
 
 
