@@ -4,8 +4,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattline.functions import calendar as cal

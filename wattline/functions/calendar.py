@@ -90,3 +90,8 @@ def weather_day(time_col="time") -> Column:
 def epoch_seconds(col) -> Column:
     """Seconds since 1970-01-01 of a wall-clock timestamp, free of any time zone."""
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), _c(col))
+
+
+def from_epoch_seconds(col) -> Column:
+    """The wall-clock timestamp ``col`` seconds after 1970-01-01 (no zone)."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=_c(col))
