@@ -13,11 +13,30 @@ TABLES = ["halfhourly_load", "daily_load", "weather_hourly", "weather_daily", "t
           "forecasts", "halfhourly_template"]
 
 
-def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+# DuckDB names of the Spark column types the jobs return.
+DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "date": "DATE",
+              "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "array<double>": "DOUBLE[]",
+              "array<string>": "VARCHAR[]", "array<int>": "INTEGER[]"}
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    return con
+
+
+def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).fetchdf()
+
+
+def duckdb_schema(sql: str, data_dir: str) -> list[tuple[str, str]]:
+    rel = _connect(data_dir).sql(sql)
+    return [(c, str(t)) for c, t in zip(rel.columns, rel.types)]
+
+
+def spark_schema_in_duckdb_terms(schema) -> list[tuple[str, str]]:
+    return [(f.name, DUCK_TYPES[f.dataType.simpleString()]) for f in schema.fields]
 
 
 def _norm(v):
