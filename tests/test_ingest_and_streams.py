@@ -99,3 +99,16 @@ def test_stream_upsert_survives_restart(spark, scratch):
     res = ing.resolve_latest(batch, ing.HH_KEYS, "Conso_moy")
     want = {(r.area, r.DateTime): (r.Conso_moy, r.received_at) for r in res.collect()}
     assert got == want
+
+
+def test_stream_segment_energy_equals_batch(spark, small, scratch):
+    from wattline.plans import streams
+    got = streams.stream_segment_energy(spark, small, os.path.join(scratch, "s"))
+    want = streams.segment_energy(spark, small)
+    cols = want.columns
+    a = {(r.Acorn, r.Date): r for r in got.select(*cols).collect()}
+    b = {(r.Acorn, r.Date): r for r in want.collect()}
+    assert set(a) == set(b)
+    for k in b:
+        assert a[k].n_readings == b[k].n_readings and a[k].n_areas == b[k].n_areas
+        assert (a[k].total_kwh is None and b[k].total_kwh is None) or abs(a[k].total_kwh - b[k].total_kwh) < 1e-6

@@ -45,3 +45,11 @@ def stream_segment_energy(spark: SparkSession, root: str, out: str | None = None
                      extra_batch=segment_energy_batch(spark, table, energy_log))
     q.awaitTermination()
     return read_segment_energy(spark, energy_log)
+
+
+def segment_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form of the streaming segment totals: household energy per
+    segment and day over the latest half-hourly versions."""
+    from ..plans.inputs import halfhourly_series
+    from ..streaming.upsert import segment_totals
+    return segment_totals(halfhourly_series(spark, root, ["Acorn", "Date", "nb_clients", "Conso_moy"]))
