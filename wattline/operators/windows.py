@@ -62,61 +62,76 @@ def rolling(df: DataFrame, keys: list[str], order: str, value: str, n: int, name
     return df.withColumns(out)
 
 
-def ewm_span(alpha: float, eps: float = 1e-17) -> int:
-    """Rows after which the weights (1 - a)^i no longer change a double result."""
-    return int(math.ceil(math.log(eps * alpha) / math.log(1.0 - alpha))) + 1
+def _block_size(q: float, cap: int = 256) -> int:
+    """Rows per block such that q^-(block - 1) stays far below the double range."""
+    return max(1, min(cap, int(600.0 / -math.log(q)))) if q < 1 else cap
+
+
+def geometric_sum(df: DataFrame, keys: list[str], order: str, idx: Column, value: Column, q: float,
+                  out: str) -> DataFrame:
+    """W_t = sum over j <= t of q^(t - j) * v_j (null v skipped), for an
+    integer index ``idx`` (from 1) that grows along ``order`` in each series.
+
+    Exact and linear in the series length: the index is cut into blocks;
+    inside a block a running sum with weights q^-(j - start) (bounded, since
+    a block is short) gives the local part, and the totals of earlier blocks
+    are carried with weights q^(distance) >= 0 powers, which can only
+    underflow towards their true, negligible value.
+    """
+    b_size = _block_size(q)
+    qq = F.lit(float(q))
+    df = df.withColumn("_gi", idx).withColumn("_gb", F.floor((F.col("_gi") - 1) / b_size))
+    rel = F.col("_gi") - (F.col("_gb") * b_size + 1)
+    in_block = Window.partitionBy(*keys, "_gb").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_gp", F.coalesce(F.sum(F.when(value.isNotNull(), value * F.pow(qq, -rel.cast("double"))))
+                                         .over(in_block), F.lit(0.0)))
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    first_of_idx = F.coalesce(F.lag("_gi").over(ordered) != F.col("_gi"), F.lit(True))
+    is_final = first_of_idx & (rel == b_size - 1)
+    df = df.withColumn("_gf", F.when(is_final, F.struct(F.col("_gb").alias("b"),
+                                                        (F.pow(qq, float(b_size - 1)) * F.col("_gp")).alias("t"))))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    carries = F.collect_list("_gf").over(earlier)
+    carry = F.aggregate(carries, F.lit(0.0), lambda acc, e: acc + F.when(
+        e["b"] < F.col("_gb"), F.pow(qq, ((F.col("_gb") - e["b"] - 1) * b_size + 1).cast("double")) * e["t"])
+        .otherwise(F.lit(0.0)))
+    df = df.withColumn(out, F.pow(qq, rel.cast("double")) * (F.col("_gp") + carry))
+    return df.drop("_gi", "_gb", "_gp", "_gf")
 
 
 def ewma_adjusted(df: DataFrame, keys: list[str], order: str, value: str,
                   alphas: dict[str, float]) -> DataFrame:
     """sum((1-a)^i x[t-i]) / sum((1-a)^i) over earlier-or-current non-null rows,
-    i counted in rows.
-
-    The weights decay geometrically, so the sum is folded over the last
-    ``ewm_span(a)`` rows only: the omitted tail is below double precision.
-    A running prefix sum would overflow (1-a)^-t after a few hundred rows.
-    """
-    pos = F.row_number().over(series_window(keys, order))
-    df = df.withColumn("_pos", pos)
-    cols = {}
+    i counted in rows; null before the first value.  Both sums are exact
+    geometric sums over the row index (see ``geometric_sum``)."""
+    df = df.withColumn("_pos", F.row_number().over(series_window(keys, order)))
+    x = F.col(value)
     for name, a in alphas.items():
-        span = ewm_span(a)
-        w = series_window(keys, order).rowsBetween(-(span - 1), 0)
-        items = F.collect_list(F.when(F.col(value).isNotNull(),
-                                      F.struct(F.col("_pos").alias("p"), F.col(value).alias("x")))).over(w)
         q = 1.0 - a
-        acc = F.aggregate(
-            items, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-            lambda s, e: F.struct(
-                (s["num"] + F.pow(F.lit(q), (F.col("_pos") - e["p"]).cast("double")) * e["x"]).alias("num"),
-                (s["den"] + F.pow(F.lit(q), (F.col("_pos") - e["p"]).cast("double"))).alias("den")),
-            lambda s: F.try_divide(s["num"], s["den"]))
-        cols[name] = acc
-    return df.withColumns(cols).drop("_pos")
+        df = geometric_sum(df, keys, order, F.col("_pos"), x, q, "_num")
+        df = geometric_sum(df, keys, order, F.col("_pos"), F.when(x.isNotNull(), F.lit(1.0)), q, "_den")
+        df = df.withColumn(name, F.when(F.col("_den") > 0, F.col("_num") / F.col("_den"))).drop("_num", "_den")
+    return df.drop("_pos")
 
 
 def ewma_recursive(df: DataFrame, keys: list[str], order: str, value: str,
                    alphas: dict[str, float]) -> DataFrame:
     """e = first non-null value, then e = a*x + (1-a)*e at each non-null value;
-    null rows carry e forward.
+    null rows carry e forward; null before the first value.
 
-    Indexed by the count of non-null values so far, the fold runs over the last
-    ``ewm_span(a)`` values: older terms, the seed included, weigh less than
-    double precision.
+    Over the k-th non-null value (k from 1) the recursion unrolls to
+    e = a * W + (1-a)^k * x_first, with W the geometric sum of the values
+    indexed by k, so it is computed exactly without a sequential fold.
     """
     w_run = series_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_k", F.count(value).over(w_run))
-    cols = {}
+    df = df.withColumn("_k", F.count(value).over(w_run)) \
+           .withColumn("_x0", F.first(value, ignorenulls=True).over(w_run))
     for name, a in alphas.items():
-        span = ewm_span(a)
-        w = Window.partitionBy(*keys).orderBy("_k").rangeBetween(-(span - 1), 0)
-        vals = F.array_sort(F.collect_list(F.when(
-            F.col(value).isNotNull(), F.struct(F.col("_k").alias("k"), F.col(value).alias("x")))).over(w))
-        folded = F.aggregate(
-            F.slice(vals, 2, 1 << 30), F.try_element_at(vals, F.lit(1))["x"],
-            lambda e, item: F.lit(a) * item["x"] + F.lit(1.0 - a) * e)
-        cols[name] = F.when(F.col("_k") > 0, folded)
-    return df.withColumns(cols).drop("_k")
+        q = 1.0 - a
+        df = geometric_sum(df, keys, order, F.col("_k"), F.col(value), q, "_w")
+        df = df.withColumn(name, F.when(F.col("_k") > 0, F.lit(a) * F.col("_w")
+                                        + F.pow(F.lit(q), F.col("_k").cast("double")) * F.col("_x0"))).drop("_w")
+    return df.drop("_k", "_x0")
 
 
 def forward_fill(value: str, keys: list[str], order: str) -> Column:
