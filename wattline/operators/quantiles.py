@@ -9,10 +9,11 @@ order statistics are found by bracketing:
 
 1. one aggregate computes n and, from a mergeable quantile sketch
    (``percentile_approx``), a narrow value interval around each target rank;
-2. one conditional count per bracket gives how many values fall below it,
-   which verifies that the target ranks lie inside (otherwise the bracket is
-   widened to the whole group, which only happens for small groups);
-3. only the values inside the brackets (about 8 / accuracy of each group) are
+2. one pass over the values, with every bracket of the group attached as
+   columns, counts the values below and up to each bracket; this verifies
+   that the target ranks lie inside (otherwise the bracket is widened to the
+   whole group, which only happens for small groups);
+3. only the values inside a bracket (about 6 / accuracy of each group) are
    ranked by a window, and the two order statistics are read off.
 """
 
@@ -27,58 +28,67 @@ DEFAULT_ACCURACY = 10000
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                    names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
+                    materialized: bool = False) -> DataFrame:
     """Per group: ``n`` (non-null count) and one column per probability.
 
     ``df`` must already hold no NaN in ``value_col`` (nulls are skipped).
+    With ``materialized`` the caller has already written ``df`` to storage,
+    so it is read as it is instead of being written again.
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
+    k = len(probs)
     # The projected values feed three passes below; writing them once keeps
     # the upstream work (scans, version resolution) from running three times.
-    vals = materialize(df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()),
-                       "quantile_input")
+    vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    if not materialized:
+        vals = materialize(vals, "quantile_input")
     delta = 3.0 / accuracy
     bracket_probs = []
     for p in probs:
         bracket_probs += [max(0.0, p - delta), min(1.0, p + delta)]
     stats = vals.groupBy(*group_cols).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_br"))
-    # One row per (group, probability) with the target ranks and the bracket.
-    rows = []
+        F.count("_v").alias("n"), F.percentile_approx("_v", bracket_probs, accuracy).alias("_br"))
+    cols = {}
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        r_lo = F.floor(pos).cast("long")
-        rows.append(F.struct(
-            F.lit(i).alias("pi"), r_lo.alias("r_lo"),
-            F.least(r_lo + 1, F.col("n") - 1).alias("r_hi"),
-            (pos - F.floor(pos)).alias("frac"),
-            F.col("_br")[2 * i].alias("lo"), F.col("_br")[2 * i + 1].alias("hi")))
-    targets = stats.select(*group_cols, "n", F.explode(F.array(*rows)).alias("t")).select(
-        *group_cols, "n", "t.*")
-    # Verify each bracket: values below lo must not reach the lower rank, and
-    # values up to hi must cover the upper rank.
+        cols[f"_rlo{i}"] = F.floor(pos).cast("long")
+        cols[f"_rhi{i}"] = F.least(F.floor(pos).cast("long") + 1, F.col("n") - 1)
+        cols[f"_frac{i}"] = pos - F.floor(pos)
+        cols[f"_lo{i}"] = F.col("_br")[2 * i]
+        cols[f"_hi{i}"] = F.col("_br")[2 * i + 1]
+    targets = stats.withColumns(cols).drop("_br")
+    # One row per value; every bracket of its group travels as columns.
     joined = vals.join(targets, on=group_cols)
-    checks = joined.groupBy(*group_cols, "pi").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-        F.count_if(F.col("_v") <= F.col("hi")).alias("upto"))
-    targets = targets.join(checks, on=[*group_cols, "pi"])
-    ok = (F.col("below") <= F.col("r_lo")) & (F.col("upto") > F.col("r_hi"))
-    targets = targets.select(
-        *group_cols, "n", "pi", "r_lo", "r_hi", "frac",
-        F.when(ok, F.col("lo")).alias("lo"), F.when(ok, F.col("hi")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("offset"))
-    cand = vals.join(targets, on=group_cols).where(
-        (F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
-        & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))))
+    checks = joined.groupBy(*group_cols).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)],
+        *[F.count_if(F.col("_v") <= F.col(f"_hi{i}")).alias(f"_upto{i}") for i in range(k)])
+    t = targets.join(checks, on=group_cols)
+    fixed = {}
+    for i in range(k):
+        ok = (F.col(f"_below{i}") <= F.col(f"_rlo{i}")) & (F.col(f"_upto{i}") > F.col(f"_rhi{i}"))
+        fixed[f"_lo{i}"] = F.when(ok, F.col(f"_lo{i}"))
+        fixed[f"_hi{i}"] = F.when(ok, F.col(f"_hi{i}"))
+        fixed[f"_off{i}"] = F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0))
+    t = t.withColumns(fixed).drop(*[f"_below{i}" for i in range(k)], *[f"_upto{i}" for i in range(k)])
+    # Each value is expanded only into the brackets that contain it.
+    inside = []
+    for i in range(k):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        hit = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
+        inside.append(F.when(hit, F.struct(F.lit(i).alias("pi"), F.col(f"_off{i}").alias("off"),
+                                           F.col(f"_rlo{i}").alias("rlo"), F.col(f"_rhi{i}").alias("rhi"),
+                                           F.col(f"_frac{i}").alias("frac"))))
+    cand = vals.join(t, on=group_cols).select(
+        *group_cols, "n", "_v", F.explode(F.filter(F.array(*inside), lambda e: e.isNotNull())).alias("c"))
+    cand = cand.select(*group_cols, "n", "_v", "c.*")
     w = Window.partitionBy(*group_cols, "pi").orderBy("_v")
-    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("offset"))
-    picked = ranked.where((F.col("_rank") == F.col("r_lo")) | (F.col("_rank") == F.col("r_hi")))
+    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("off"))
+    picked = ranked.where((F.col("_rank") == F.col("rlo")) | (F.col("_rank") == F.col("rhi")))
     per_p = picked.groupBy(*group_cols, "n", "pi").agg(
         F.first("frac").alias("frac"),
-        F.max(F.when(F.col("_rank") == F.col("r_lo"), F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("_rank") == F.col("r_hi"), F.col("_v"))).alias("v_hi"))
+        F.max(F.when(F.col("_rank") == F.col("rlo"), F.col("_v"))).alias("v_lo"),
+        F.max(F.when(F.col("_rank") == F.col("rhi"), F.col("_v"))).alias("v_hi"))
     per_p = per_p.withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
-    out = per_p.groupBy(*group_cols, "n").agg(
+    return per_p.groupBy(*group_cols, "n").agg(
         *[F.max(F.when(F.col("pi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
-    return out

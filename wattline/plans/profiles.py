@@ -108,8 +108,10 @@ def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and values beyond the fences per segment and hour."""
-    s = _hh_values(spark, root).select("Acorn", F.hour("DateTime").alias("hour"), F.col("Conso_moy").alias("v"))
-    q = exact_quantiles(s, ["Acorn", "hour"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    # Values are written once: the quantiles and the whisker pass both read them.
+    s = materialize(_hh_values(spark, root).select("Acorn", F.hour("DateTime").alias("hour"),
+                                                   F.col("Conso_moy").alias("v")), "box_values")
+    q = exact_quantiles(s, ["Acorn", "hour"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], materialized=True)
     q = q.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per segment and hour: bounded, so it is broadcast to the values.
