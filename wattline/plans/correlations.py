@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null, pearson
 from ..operators.correlation import pairwise_correlations
+from ..operators.joins import broadcast_if_small
 from ..sources.catalog import read_table
 from ..sources.schemas import DAILY_WEATHER_DOUBLES
 from .inputs import daily_series, halfhourly_series, weather_by_day
@@ -24,7 +25,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     s = daily_series(spark, root, ["Acorn", "Conso_kWh"]).select("Acorn", "Date", "Conso_kWh")
     w = weather_by_day(spark, root).select("day", *DAILY_WEATHER_DOUBLES)
     # One weather row per day: bounded by the calendar, broadcast.
-    j = s.join(F.broadcast(w), s["Date"] == w["day"])
+    j = s.join(broadcast_if_small(w), s["Date"] == w["day"])
     return pairwise_correlations(j, ["Acorn"], ["Conso_kWh", *DAILY_WEATHER_DOUBLES])
 
 
@@ -32,7 +33,7 @@ def _lagged(load: DataFrame, weather: DataFrame, time_col: str, wtime: str, lags
             unit: str, shift) -> DataFrame:
     shifted = load.select("Acorn", "y", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"), time_col)
     shifted = shifted.withColumn("_t", shift(F.col(time_col), F.col("lag")))
-    j = shifted.join(F.broadcast(weather), shifted["_t"] == weather[wtime])
+    j = shifted.join(broadcast_if_small(weather), shifted["_t"] == weather[wtime])
     g = j.groupBy("Acorn", "lag").agg(*[F.struct(pearson("y", v).alias("r"), F.regr_count(v, "y").alias("n"))
                                         .alias(v) for v in variables])
     long = g.select("Acorn", "lag", F.explode(F.array(*[

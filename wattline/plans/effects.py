@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import season, weekday
 from ..functions.numeric import pct_of
 from ..functions.stats import student_t_two_sided_p
+from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import exact_quantiles
 from ..sources.catalog import read_table
 from .inputs import daily_series, holiday_dates, with_holiday_flag
@@ -28,7 +29,7 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     s = _values(spark, root)
     f = _fences(exact_quantiles(s, ["Acorn"], "Conso_kWh", [0.25, 0.75], ["q1", "q3"]))
     # One row per segment: a bounded table, broadcast to the readings.
-    j = s.join(F.broadcast(f.select("Acorn", "lower_fence", "upper_fence")), "Acorn").where(
+    j = s.join(broadcast_if_small(f.select("Acorn", "lower_fence", "upper_fence")), "Acorn").where(
         (F.col("Conso_kWh") < F.col("lower_fence")) | (F.col("Conso_kWh") > F.col("upper_fence")))
     j = with_holiday_flag(j, holiday_dates(spark, root))
     return j.select("area", "Date", "Acorn", "Conso_kWh", "lower_fence", "upper_fence", "is_holiday")
@@ -53,7 +54,7 @@ def outlier_rates(spark: SparkSession, root: str) -> DataFrame:
     keys = ["Acorn", "grain", "group_value"]
     f = _fences(exact_quantiles(tagged, keys, "Conso_kWh", [0.25, 0.75], ["q1", "q3"]))
     # Fences: at most segments x 24 groups, broadcast.
-    j = tagged.join(F.broadcast(f.select(*keys, "lower_fence", "upper_fence")), keys)
+    j = tagged.join(broadcast_if_small(f.select(*keys, "lower_fence", "upper_fence")), keys)
     counts = j.groupBy(*keys).agg(
         F.count_if((F.col("Conso_kWh") < F.col("lower_fence")) | (F.col("Conso_kWh") > F.col("upper_fence")))
         .alias("n_outliers"), F.count("Conso_kWh").alias("n_total"))
@@ -136,7 +137,7 @@ def day_type_ttest(spark: SparkSession, root: str, alpha: float = 0.05) -> DataF
 def holiday_readings(spark: SparkSession, root: str) -> DataFrame:
     """Current daily readings dated on a holiday (once even if listed twice)."""
     s = daily_series(spark, root, ["Acorn", "Conso_kWh"])
-    h = F.broadcast(holiday_dates(spark, root))
+    h = broadcast_if_small(holiday_dates(spark, root))
     return s.join(h, s["Date"] == h["_hday"], "left_semi").select("area", "Acorn", "Date", "Conso_kWh")
 
 
@@ -146,7 +147,7 @@ def day_category(spark: SparkSession, root: str) -> DataFrame:
     dates = read_table(spark, root, "daily_load").select("Date").distinct()
     names = read_table(spark, root, "bank_holidays").groupBy(F.col("holiday_date").alias("Date")).agg(
         F.min("Type").alias("holiday_name"))
-    j = dates.join(F.broadcast(names), "Date", "left")
+    j = dates.join(broadcast_if_small(names), "Date", "left")
     cat = (F.when(F.col("holiday_name").isNotNull(), "Holiday").when(weekday("Date") >= 5, "Weekend")
            .otherwise("Weekday"))
     return j.select("Date", cat.alias("category"), "holiday_name")

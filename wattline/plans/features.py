@@ -10,6 +10,7 @@ from ..functions import calendar as cal
 from ..functions.numeric import cdd, hdd
 from ..operators import windows as win
 from ..operators.features import align_features, cyclical
+from ..operators.joins import broadcast_if_small
 from ..session import run_folder
 from ..sources.catalog import read_table
 from ..sources.sinks import write_and_reload
@@ -49,7 +50,7 @@ def intraday_rows(spark: SparkSession, root: str, weather: DataFrame | None = No
     w = (weather if weather is not None else half_hour_weather(spark, root)).drop("apparentTemperature", "day_of_week")
     # The weather grid is one row per half-hour of the covered period (fixed by
     # the time span, not by the number of series), so it is broadcast.
-    j = s.join(F.broadcast(w), s["DateTime"] == w["time"]).drop("time")
+    j = s.join(broadcast_if_small(w), s["DateTime"] == w["time"]).drop("time")
     j = with_holiday_flag(j.withColumn("_d", F.to_date("DateTime")), holiday_dates(spark, root), "_d").drop("_d")
     return j.select("area", "Acorn", "DateTime", "nb_clients", "Conso_moy", "visibility", "windBearing",
                     "temperature", "dewPoint", "pressure", "windSpeed", "humidity", "precipType", "icon",
@@ -77,7 +78,7 @@ def daily_join(spark: SparkSession, root: str, complete: bool = True) -> DataFra
     set by the calendar, so it is broadcast."""
     s = daily_series(spark, root, ["Acorn", "nb_clients", "Conso_kWh"])
     w = complete_weather_by_day(spark, root) if complete else weather_by_day(spark, root)
-    return s.join(F.broadcast(w), s["Date"] == w["day"]).drop("day")
+    return s.join(broadcast_if_small(w), s["Date"] == w["day"]).drop("day")
 
 
 def daily_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +166,7 @@ def left_join_weather(spark: SparkSession, root: str) -> DataFrame:
     s = daily_series(spark, root, ["Conso_kWh"])
     w = weather_by_day(spark, root).select("day", "temperatureMax", "temperatureMin", "humidity", "cloudCover")
     w = w.withColumn("_hit", F.lit(True))
-    j = s.join(F.broadcast(w), s["Date"] == w["day"], "left")
+    j = s.join(broadcast_if_small(w), s["Date"] == w["day"], "left")
     return j.select("area", "Date", "Conso_kWh", "temperatureMax", "temperatureMin", "humidity", "cloudCover",
                     F.coalesce("_hit", F.lit(False)).alias("has_weather"))
 
@@ -177,7 +178,7 @@ def future_covariates(spark: SparkSession, root: str, horizon: int = 32) -> Data
     spine = last.select("area", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("Date"))
     w = weather_by_day(spark, root).select("day", "temperatureMax", "temperatureMin", "humidity", "windSpeed",
                                            "cloudCover")
-    j = spine.join(F.broadcast(w), spine["Date"] == w["day"], "left")
+    j = spine.join(broadcast_if_small(w), spine["Date"] == w["day"], "left")
     return j.select("area", "Date", "temperatureMax", "temperatureMin", "humidity", "windSpeed", "cloudCover")
 
 
@@ -304,7 +305,7 @@ def lookback_samples(df: DataFrame, cols: list[str], target: str, length: int =
 def lookback_rows(spark: SparkSession, root: str) -> DataFrame:
     s = _series(spark, root)
     w = weather_by_day(spark, root).select("day", "temperatureMax", "temperatureMin", "humidity", "windSpeed")
-    return s.join(F.broadcast(w), s["Date"] == w["day"], "left").drop("day")
+    return s.join(broadcast_if_small(w), s["Date"] == w["day"], "left").drop("day")
 
 
 LOOKBACK_COLS = ["temperatureMax", "temperatureMin", "humidity", "windSpeed", "Conso_kWh"]

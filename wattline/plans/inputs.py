@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import weather_day
 from ..functions.numeric import nan_to_null
+from ..operators.joins import broadcast_if_small
 from ..operators.versions import latest_versions
 from ..sources.catalog import read_table
 
@@ -61,7 +62,7 @@ def with_holiday_flag(df: DataFrame, holidays: DataFrame, date_col: str = "Date"
     The calendar is one row per distinct date, bounded by the number of days
     in the covered years, so it is broadcast.
     """
-    h = F.broadcast(holidays.select(F.col("_hday"), F.lit(True).alias("_hit")))
+    h = broadcast_if_small(holidays.select(F.col("_hday"), F.lit(True).alias("_hit")))
     return (df.join(h, F.col(date_col) == F.col("_hday"), "left")
             .withColumn(name, F.coalesce(F.col("_hit"), F.lit(False)))
             .drop("_hday", "_hit"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import DAY_NAMES, SEASONS, iso_week, season, weekday
+from ..operators.joins import broadcast_if_small
 from ..operators.ordering import rank_within
 from ..session import materialize
 from ..operators.quantiles import exact_quantiles
@@ -115,7 +116,7 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
     q = q.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per segment and hour: bounded, so it is broadcast to the values.
-    j = s.join(F.broadcast(q.select("Acorn", "hour", "lo_f", "hi_f")), ["Acorn", "hour"])
+    j = s.join(broadcast_if_small(q.select("Acorn", "hour", "lo_f", "hi_f")), ["Acorn", "hour"])
     w = j.groupBy("Acorn", "hour").agg(
         F.min(F.when(F.col("v") >= F.col("lo_f"), F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= F.col("hi_f"), F.col("v"))).alias("whisker_high"),
@@ -136,7 +137,7 @@ def density_curve(spark: SparkSession, root: str, points: int = 100) -> DataFram
     grid = st.select("Acorn", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
                      "lo", "hi").withColumn("x", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (points - 1))
     # The grid has `points` rows per segment, a bounded table, so it is broadcast.
-    j = s.join(F.broadcast(grid.select("Acorn", "j", "x", "h", "n")), "Acorn")
+    j = s.join(broadcast_if_small(grid.select("Acorn", "j", "x", "h", "n")), "Acorn")
     z = (F.col("x") - F.col("v")) / F.col("h")
     dens = j.groupBy("Acorn", "j", "x", "h", "n").agg(F.sum(F.exp(-z * z / 2.0)).alias("k"))
     return dens.select("Acorn", F.col("j").cast("int").alias("j"), "x",
