@@ -29,7 +29,7 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     s = _values(spark, root)
     f = _fences(exact_quantiles(s, ["Acorn"], "Conso_kWh", [0.25, 0.75], ["q1", "q3"]))
     # One row per segment: a bounded table, broadcast to the readings.
-    j = s.join(broadcast_if_small(f.select("Acorn", "lower_fence", "upper_fence")), "Acorn").where(
+    j = s.join(broadcast_if_small(f.select("Acorn", "lower_fence", "upper_fence"), derived=True), "Acorn").where(
         (F.col("Conso_kWh") < F.col("lower_fence")) | (F.col("Conso_kWh") > F.col("upper_fence")))
     j = with_holiday_flag(j, holiday_dates(spark, root))
     return j.select("area", "Date", "Acorn", "Conso_kWh", "lower_fence", "upper_fence", "is_holiday")
@@ -54,7 +54,7 @@ def outlier_rates(spark: SparkSession, root: str) -> DataFrame:
     keys = ["Acorn", "grain", "group_value"]
     f = _fences(exact_quantiles(tagged, keys, "Conso_kWh", [0.25, 0.75], ["q1", "q3"]))
     # Fences: at most segments x 24 groups, broadcast.
-    j = tagged.join(broadcast_if_small(f.select(*keys, "lower_fence", "upper_fence")), keys)
+    j = tagged.join(broadcast_if_small(f.select(*keys, "lower_fence", "upper_fence"), derived=True), keys)
     counts = j.groupBy(*keys).agg(
         F.count_if((F.col("Conso_kWh") < F.col("lower_fence")) | (F.col("Conso_kWh") > F.col("upper_fence")))
         .alias("n_outliers"), F.count("Conso_kWh").alias("n_total"))

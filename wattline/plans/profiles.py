@@ -113,6 +113,8 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
     s = materialize(_hh_values(spark, root).select("Acorn", F.hour("DateTime").alias("hour"),
                                                    F.col("Conso_moy").alias("v")), "box_values")
     q = exact_quantiles(s, ["Acorn", "hour"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], materialized=True)
+    # The quartile table feeds the whisker join and the result: written once.
+    q = materialize(q, "box_quartiles")
     q = q.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per segment and hour: bounded, so it is broadcast to the values.
@@ -137,7 +139,7 @@ def density_curve(spark: SparkSession, root: str, points: int = 100) -> DataFram
     grid = st.select("Acorn", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
                      "lo", "hi").withColumn("x", F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (points - 1))
     # The grid has `points` rows per segment, a bounded table, so it is broadcast.
-    j = s.join(broadcast_if_small(grid.select("Acorn", "j", "x", "h", "n")), "Acorn")
+    j = s.join(broadcast_if_small(grid.select("Acorn", "j", "x", "h", "n"), derived=True), "Acorn")
     z = (F.col("x") - F.col("v")) / F.col("h")
     dens = j.groupBy("Acorn", "j", "x", "h", "n").agg(F.sum(F.exp(-z * z / 2.0)).alias("k"))
     return dens.select("Acorn", F.col("j").cast("int").alias("j"), "x",
