@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,15 +43,17 @@ def build_session(master: str | None = None, app: str = "wattline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  When the setting is
-    absent (a local session, a test) a fresh private folder is made and
-    registered, so later calls in the same session agree.
+    On a cluster this must be a shared file system, and a missing setting is an
+    error.  In a local session a fresh private folder is made and registered, so
+    later calls in the same session agree.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="wattline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
@@ -64,9 +67,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     Each run writes to its own folder, so a rerun never overwrites or removes
     the output of another run.
     """
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    return os.path.join(base, "wattline", job, uuid.uuid4().hex)
+    return "/".join([checkpoint_root(spark).rstrip("/"), "wattline", job, uuid.uuid4().hex])
 
 
 _SHIPPED: set[str] = set()
@@ -76,8 +77,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Jobs that run Python on executors (grouped pandas functions) call this
-    first; the zipped package goes to the shared folder and is distributed
-    with ``addPyFile``, the standard way to ship code to a cluster.
+    first.  The package is zipped beside the driver, and ``addPyFile`` hands
+    the file to every executor.
     """
     import zipfile
 
@@ -85,9 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = run_folder(spark, "package")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "wattline.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="wattline-package-"), "wattline.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
