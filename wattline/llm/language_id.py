@@ -25,6 +25,8 @@ DIMENSIONS = 1 << 14
 SAMPLE_ROWS = 8_000
 SHARDS = 4
 UNKNOWN = "und"
+# UTF-8 bytes of text coded at a time: the codes take ten times as much memory.
+SLICE_BYTES = 3_000_000
 # Values of a text add up to this, so that weights stay near one.
 TOTAL = 30.0
 
@@ -44,7 +46,7 @@ def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
     chars = np.frombuffer(("\0\0".join(texts) + "\0\0\0\0").encode("utf-32-le", "replace"), "<u4")
     n = int(lengths.sum())
-    codes = np.empty((len(SIZES), n), np.int64)
+    codes = np.empty((len(SIZES), n), np.int32)
     for row, size in zip(codes, SIZES):
         mix = np.full(n, size, np.uint32)
         for j in range(size):
@@ -57,7 +59,7 @@ def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _document_frequencies(batches):
     total = np.zeros(DIMENSIONS, np.int64)
     rows = 0
-    for part in slices(batches):
+    for part in slices(batches, limit=SLICE_BYTES):
         texts = part.column("text").to_pylist()
         starts, codes = _coded(texts)
         for at in range(0, len(texts), 512):
@@ -165,7 +167,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
         table = np.column_stack([weights * idf[:, None], idf]).astype(np.float32)
         langs, scores = [], []
         part = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for piece in slices([part], limit=4_000_000):
+        for piece in slices([part], limit=SLICE_BYTES):
             starts, codes = _coded(piece.column("text").to_pylist())
             sums = sum(np.add.reduceat(table[row], starts, axis=0, dtype=np.float64) for row in codes)
             s = TOTAL / temperature * sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9)

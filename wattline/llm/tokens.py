@@ -16,7 +16,7 @@ import pyarrow as pa
 from .words import ranges, split_words
 
 # Words whose ids one worker process keeps; the store starts afresh beyond it.
-MAX_KEPT_WORDS = 800_000
+MAX_KEPT_WORDS = 400_000
 ENDINGS = ".,"
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # UTF-8 bytes of text handled at a time inside a task.
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 8_000_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_#-"
 
 
