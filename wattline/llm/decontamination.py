@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import hashed_words, slices, window_hashes
+from .words import hashed_words, prepare, slices, window_hashes
 
 # Share of an item's words that may be wrong, and test items searched for in one pass.
 ERROR_RATE = 0.15
@@ -90,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     executors stays bounded however large the benchmark is.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = (f"doc_id {docs.schema[id_col].dataType.simpleString()}, item_id "
               f"{benchmark.schema[item_col].dataType.simpleString()}, distance int, n_words int, first_word int")

@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import materialize
+from .words import prepare
 
 # Counters of each task, and the most texts whose winners are broadcast.
 COUNTERS = 2_000
@@ -64,7 +65,7 @@ def mark_duplicates(docs: DataFrame, counters: int = COUNTERS, id_col: str = "do
     empty.  Of equal texts the row with the largest id stays (a null id is the
     smallest); of repeated rows with that id, one stays.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     rows = materialize(texts.mapInArrow(_ascii_lower_digests(id_col), f"id {kind}, digest binary, row long"), "text_digests")

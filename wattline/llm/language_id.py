@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import slices
+from .words import prepare, slices
 
 SIZES = (2, 3)
 DIMENSIONS = 1 << 14
@@ -121,7 +120,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     rows; the weights come from about ``sample_rows`` of them, as many from each
     language as there are, chosen by a hash of the text.
     """
-    ship_package(labelled.sparkSession)
+    prepare(labelled.sparkSession)
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {x["lang"]: x["n"] for x in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -159,7 +158,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """``docs`` with the predicted language and its score from 0 to 1.  A text
     that is null or has no letter is ``und`` with score 0, as is every text when
     the model knows no language."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:

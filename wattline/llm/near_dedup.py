@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from .components import connected_components
-from .words import hashed_words, mixed, ranges, slices, window_hashes
+from .words import hashed_words, mixed, prepare, ranges, slices, window_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     are compared without case and surrounding punctuation; a text shorter than a
     shingle is one shingle.  A null text or one without words is a class of its own.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     names = ["id", "row", "whole", "bands", "shingles"]
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, row long, whole long, bands array<long>, shingles binary"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

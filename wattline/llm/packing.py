@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import materialize
 from .tokens import word_tokenizer
-from .words import slices
+from .words import prepare, slices
 
 PIECES = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, task int, nth long")
 
@@ -140,7 +140,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, limit: int = 2048, end_
     is cut.  A null or empty text is ``end_id`` alone.  Repeated rows and null
     ids are packed like any other; an empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     pieces = materialize(cut_documents(docs, tokenizer_path, limit, end_id, id_col, text_col), "token_pieces")
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

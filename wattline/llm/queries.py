@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import (decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, pii, secrets, token_counts)
+from . import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, near_dedup, packing, pii, secrets,
+               token_counts)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -48,6 +49,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of each document under the word-pair counts of the whole corpus."""
+    return lm_scoring.score_documents(_read(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document."""
     return pii.find_personal_data(_read(spark, folder, "documents"))

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .tokens import tokenizer_version, word_tokenizer
-from .words import slices
+from .words import prepare, slices
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
 
@@ -69,7 +68,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer_path: str, limit: int =
     and repeated or null ids give one result row each.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     version = tokenizer_version(tokenizer_path)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     text = normalised_text(F.col(text_col))

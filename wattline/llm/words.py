@@ -13,12 +13,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from ..session import ship_package
 
 # UTF-8 bytes of text handled at a time inside a task.
 SLICE_BYTES = 8_000_000
+BATCH_BYTES = "8m"
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_#-"
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make this package known to the executors, and bound the bytes of text
+    that Spark hands to a Python worker at once: rows may be very long."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 class Words(NamedTuple):
     """``codes[bounds[i]:bounds[i + 1]]`` are the words of text ``i``, as
     positions in ``distinct``."""
