@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wattline.functions import calendar as cal
@@ -161,6 +162,20 @@ def test_student_t_p_values(spark):
     assert abs(got[0] - 0.070484) < 1e-6
 
 
+def test_student_t_far_tails_and_many_degrees_of_freedom(spark):
+    df = spark.createDataFrame([(40.0, 2), (2.0, 99999), (2.0, 100001)], "t double, v long")
+    far, below, above = [r.p for r in df.select(student_t_two_sided_p(F.col("t"), F.col("v")).alias("p")).collect()]
+    assert far == pytest.approx(1 - 40 / math.sqrt(40 ** 2 + 2), rel=1e-6)
+    assert below == pytest.approx(above, rel=1e-6) and below > above
+
+
+def test_latest_version_of_fixed_width_columns_is_a_hash_aggregate(spark):
+    df = spark.createDataFrame([(1, 2.0, 1), (1, None, 3), (1, 5.0, 2), (2, 7.0, 1)], "k long, v double, received_at long")
+    got = latest_versions(df, ["k"])
+    assert sorted(map(tuple, got.collect())) == [(1, None, 3), (2, 7.0, 1)]
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_calendar_functions(spark):
     df = spark.createDataFrame([(dt.date(2013, 12, 30),), (dt.date(2013, 12, 15),)], "d date")
     r = df.select(cal.weekday("d").alias("w"), cal.iso_week("d").alias("iw"), cal.season("d").alias("s"),

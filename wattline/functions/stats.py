@@ -8,51 +8,49 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Beyond this many degrees of freedom the Student t tail is taken from the
-# normal limit instead of the exact finite series.
-NORMAL_LIMIT_DF = 100000
+# Steps of the continued fraction; it settles within a few times the square root of the degrees of freedom.
+STEPS = 2_000
+TINY = 1e-300
 
 
-def _normal_two_sided(z: Column) -> Column:
-    """2 * (1 - Phi(|z|)), Abramowitz and Stegun 26.2.17 (error below 7.5e-8)."""
-    az = F.abs(z)
-    t = 1.0 / (1.0 + 0.2316419 * az)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-az * az / 2.0) / math.sqrt(2 * math.pi) * poly
-    return 2.0 * tail
+def _log_gamma(z: Column) -> Column:
+    """Logarithm of the gamma function for positive ``z``: Stirling's series at ``z + 8``."""
+    x = z + 8.0
+    series = 1 / (12 * x) - 1 / (360 * x ** 3) + 1 / (1260 * x ** 5) - 1 / (1680 * x ** 7)
+    below = z
+    for k in range(1, 8):
+        below = below * (z + k)
+    return (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + series - F.log(below)
+
+
+def _away_from_zero(x: Column) -> Column:
+    return F.when(F.abs(x) < TINY, F.lit(TINY)).otherwise(x)
+
+
+def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
+    """Continued fraction of the incomplete beta function (Lentz's method)."""
+    def step(s, k):
+        even = k * (b - k) * x / ((a + 2 * k - 1) * (a + 2 * k))
+        odd = -(a + k) * (a + b + k) * x / ((a + 2 * k) * (a + 2 * k + 1))
+        d1, c1 = 1 / _away_from_zero(1 + even * s["d"]), _away_from_zero(1 + even / s["c"])
+        half = F.struct(d1.alias("d"), c1.alias("c"), (s["h"] * d1 * c1).alias("h"))
+        return F.aggregate(F.array(odd), half, lambda t, e: F.struct(
+            (1 / _away_from_zero(1 + e * t["d"])).alias("d"), _away_from_zero(1 + e / t["c"]).alias("c"),
+            (t["h"] / _away_from_zero(1 + e * t["d"]) * _away_from_zero(1 + e / t["c"])).alias("h")))
+    d = 1 / _away_from_zero(1 - (a + b) * x / (a + 1))
+    start = F.struct(d.alias("d"), F.lit(1.0).alias("c"), d.alias("h"))
+    steps = F.transform(F.sequence(F.lit(1), F.lit(STEPS)), lambda k: k.cast("double"))
+    return F.aggregate(steps, start, step, lambda s: s["h"])
 
 
 def student_t_two_sided_p(t: Column, dof: Column) -> Column:
-    """Two-sided p-value of Student's t with integer degrees of freedom.
-
-    Uses the exact finite series of Abramowitz and Stegun 26.7.3 (odd) and
-    26.7.4 (even) for A(t|v) = P(|T| < |t|), folded over ``sequence``; very
-    large v use the normal limit.
-    """
-    v = dof.cast("long")
-    theta = F.atan(F.abs(t) / F.sqrt(v.cast("double")))
-    c2 = F.cos(theta) * F.cos(theta)
-    s = F.sin(theta)
-    # even v: sin(th) * sum_{k=0}^{(v-2)/2} term_k, term_0 = 1, term_k = term_{k-1} * (2k-1)/(2k) * cos^2
-    even_terms = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.greatest((v - 2) / 2, F.lit(0)).cast("long")),
-        F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum")),
-        lambda acc, k: F.struct(
-            (acc["term"] * (2 * k - 1) / (2 * k) * c2).alias("term"),
-            (acc["sum"] + acc["term"] * (2 * k - 1) / (2 * k) * c2).alias("sum")),
-        lambda acc: acc["sum"])
-    a_even = s * F.when(v >= 4, even_terms).otherwise(F.lit(1.0))
-    # odd v: 2/pi * (theta + sin(th) * sum_{k=0}^{(v-3)/2} term_k), term_0 = cos, term_k = term_{k-1} * 2k/(2k+1) * cos^2
-    odd_terms = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.greatest((v - 3) / 2, F.lit(0)).cast("long")),
-        F.struct(F.cos(theta).alias("term"), F.cos(theta).alias("sum")),
-        lambda acc, k: F.struct(
-            (acc["term"] * (2 * k) / (2 * k + 1) * c2).alias("term"),
-            (acc["sum"] + acc["term"] * (2 * k) / (2 * k + 1) * c2).alias("sum")),
-        lambda acc: acc["sum"])
-    a_odd = F.lit(2.0 / math.pi) * (theta + F.when(v >= 3, s * F.when(v >= 5, odd_terms).otherwise(F.cos(theta)))
-                                    .otherwise(F.lit(0.0)))
-    exact = F.lit(1.0) - F.when(v % 2 == 0, a_even).otherwise(a_odd)
-    return (F.when(t.isNull() | v.isNull() | (v < 1), F.lit(None).cast("double"))
-            .when(v > NORMAL_LIMIT_DF, _normal_two_sided(t))
-            .otherwise(exact))
+    """Two-sided p-value of Student's t: the regularised incomplete beta function
+    of ``dof / 2`` and one half at ``dof / (dof + t * t)``, for any number of
+    degrees of freedom.  Far tails keep their relative precision."""
+    v = dof.cast("double")
+    a, b = v / 2, F.lit(0.5)
+    x, y = v / (v + t * t), t * t / (v + t * t)
+    front = F.exp(_log_gamma(a + b) - _log_gamma(a) - _log_gamma(b) + a * -F.log1p(t * t / v) + b * F.log(y))
+    tail = F.when(x < (a + 1) / (a + b + 2), front * _beta_fraction(a, b, x) / a).otherwise(
+        1 - front * _beta_fraction(b, a, y) / b)
+    return (F.when(t.isNull() | v.isNull() | (v < 1), F.lit(None).cast("double")).when(t == 0, F.lit(1.0)).otherwise(tail))

@@ -13,14 +13,19 @@ DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _trimmed(col) -> Column:
+    """Text without leading and trailing white space of any sort."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+
+
 def parse_wallclock(col) -> Column:
     """``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` to timestamp_ntz; else null."""
-    s = F.trim(F.col(col) if isinstance(col, str) else col)
+    s = _trimmed(col)
     ok = s.rlike(DATE_ONLY) | s.rlike(DATE_TIME)
     return F.when(ok, s.try_cast("timestamp_ntz"))
 
 
 def parse_decimal_comma(col) -> Column:
     """Text like ``7,24`` to 7.24; anything that is not then a number gives null."""
-    s = F.translate(F.trim(F.col(col) if isinstance(col, str) else col), ",", ".")
+    s = F.translate(_trimmed(col), ",", ".")
     return F.when(s.rlike(NUMBER), s.try_cast("double"))

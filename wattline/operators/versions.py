@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 def latest_versions(df: DataFrame, keys: list[str], version: str = "received_at") -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
-    Written as a hash aggregate with ``max_by`` rather than a ranking window:
-    the partial aggregate collapses repeats and superseded versions on the map
-    side before the shuffle, and no per-key sort is needed.  Rows equal in the
-    key and the version are copies, so any of them may win.
+    An aggregate with ``max_by`` rather than a ranking window: copies and
+    superseded versions collapse before the shuffle.  Columns of fixed width are
+    taken one by one, which Spark aggregates by hash; a string or nested column
+    needs a sort, so callers should leave out those they don't use.  Rows equal
+    in the key and the version are copies, so any of them may win.
     """
     others = [c for c in df.columns if c not in keys]
+    if not any(df.schema[c].dataType.typeName() in ("string", "binary", "array", "map", "struct") for c in others):
+        return df.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in others]).select(*df.columns)
     packed = df.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.col(version)).alias("_latest"))
     return packed.select(*[F.col(k) for k in keys],

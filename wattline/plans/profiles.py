@@ -13,6 +13,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.ordering import rank_within
 from ..session import materialize
 from ..operators.quantiles import exact_quantiles
+from ..sources.catalog import read_table
 from .inputs import daily_series, halfhourly_series
 
 
@@ -184,7 +185,10 @@ def season_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_period(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Each area's readings from its last ``days`` days, inclusive."""
-    s = halfhourly_series(spark, root, ["Conso_moy"])
+    ends = read_table(spark, root, "halfhourly_load").groupBy("area").agg(F.max("DateTime").alias("end"))
+    # The earliest start over all areas, as a literal that reaches the scan.
+    start = ends.agg(F.min("end") - F.expr(f"INTERVAL {days} DAYS")).first()[0]
+    s = halfhourly_series(spark, root, ["Conso_moy"]).where(F.col("DateTime") >= F.lit(start))
     last = F.max("DateTime").over(Window.partitionBy("area"))
     return s.select("area", "DateTime", "Conso_moy", last.alias("_last")).where(
         F.col("DateTime") >= F.col("_last") - F.expr(f"INTERVAL {days} DAYS")).drop("_last")
