@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,21 @@ def test_personal_data_spans(spark):
     assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
 
 
+def test_language_model_scores_equal_plain_counts(spark):
+    texts = [(i, " ".join(np.random.default_rng(i).choice(SYLLABLES, 5 * i))) for i in range(40)] + [(40, None), (3, "Ka, ro!")]
+    words = [[w.strip(",!").lower() for w in (t or "").split()] for _, t in texts]
+    single = Counter(w for text in words for w in text)
+    double = Counter(pair for text in words for pair in zip(text, text[1:]))
+    total, want = sum(single.values()), []
+    for (i, _), text in zip(texts, words):
+        logs = [np.log(double[a, b] / single[a]) if double[a, b] >= 2 else np.log(0.4 * single[b] / total)
+                for a, b in zip([None, *text], text)]
+        want.append((i, float(np.mean(logs)) if logs else 0.0))
+    for size in (16_000_000, 500):
+        got = lm_scoring.score_documents(frame(spark, texts).repartition(3), partition_bytes=size).collect()
+        assert np.allclose(sorted((r.doc_id, r.mean_log_score or 0.0) for r in got), sorted(want))
+
+
 def test_language_model_reaches_held_out_accuracy(spark):
     sounds = {"aa": "kalomina", "bb": "streptuz", "cc": "wyhgqjie"}
     rows = [(i, " ".join("".join(np.random.default_rng(i * 50 + j).choice(list(s), 5)) for j in range(30)), lang)

@@ -1,71 +1,146 @@
 """Stupid-backoff language-model scores, computed as joins.
 
-The model is nothing but count tables over the whole corpus: a word scores its
-count after the word before it divided by that word's count, or, when the pair
-isn't known, a fixed share of its own frequency.  Pairs of every document are
-exploded, joined to the counts by hash, and summed per document.
+The model is nothing but a count table over the whole corpus: a word scores the
+count of the pair it forms with the word before it divided by that word's count,
+or, when the pair isn't known, a fixed share of its own frequency.
+
+The table is partitioned by hash.  Documents are taken in slices of some
+megabytes; a slice sends each of its distinct words and pairs once to the
+partition that counts it, however many of its documents hold it, and gets the
+corpus-wide count back.  Scores are then summed per document.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import hashed_words, prepare, slices
+from ..session import materialize
+from .words import hashed_words, mixed, prepare, slices
 
 BACKOFF = 0.4
 # Pairs seen less often are not part of the model.
 LEAST_COUNT = 2
-# Bits of a word's hash.  Two words share a hash once in four billion pairs of
-# words, so among millions of words a few rare ones share their counts.
-WORD_BITS = 32
+# UTF-8 bytes of text for each partition of the count table.
+PARTITION_BYTES = 16_000_000
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: the high bytes
+    of small numbers are zeros in a row, which compress to nothing."""
+    return numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-def _pairs(batches):
-    """Distinct word pairs of each text with their counts.  A pair is one number,
-    the hash of its first word above that of its second; a text begins with 0."""
-    for part in slices(batches):
+
+def _code(batches):
+    """Each slice as one row: its distinct words, and its texts as their codes."""
+    task = TaskContext.get().partitionId() << 33
+    for number, part in enumerate(slices(batches)):
         bounds, hashes = hashed_words(part.column("text"))
-        words = np.maximum(hashes >> np.uint64(64 - WORD_BITS), np.uint64(1))
-        before = np.r_[np.uint64(0), words[:-1]][:len(words)]
-        before[bounds[:-1][np.diff(bounds) > 0]] = 0
-        grams = (before << np.uint64(WORD_BITS)) | words
-        found = [np.unique(grams[a:b], return_counts=True) for a, b in zip(bounds, bounds[1:])]
-        sizes = np.array([len(g) for g, _ in found])
-        places = np.repeat(part.column("place").to_numpy(), sizes)
+        words, codes = np.unique(hashes, return_inverse=True)
+        ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(places), pa.array(np.concatenate([g for g, _ in found]).view(np.int64)),
-             pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], names=["place", "gram", "n"])
+            [pa.array([task + number]), ids, pa.array([len(codes)]), pa.array([pack(np.diff(bounds).astype("<u4"))]),
+             pa.array([pack(codes.astype("<u4"))]), pa.array([pack(np.diff(words, prepend=np.uint64(0)))])],
+            names=["slice", "ids", "n_words", "lengths", "codes", "words"])
+
+
+class Grams:
+    """Words and neighbouring pairs of a slice.  ``keys`` are the hashes of the
+    distinct ones in rising order; ``word`` and ``pair`` are the places therein of
+    each word of the text, and of its pair with the word before it."""
+
+    def __init__(self, lengths: bytes, codes: bytes, words: bytes):
+        self.lengths = unpack(lengths, "<u4").astype(np.int64)
+        codes, words = unpack(codes, "<u4").astype(np.int64), np.cumsum(unpack(words, "<u8"), dtype=np.uint64)
+        # The first word of a text has no word before it.
+        starts = (np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]
+        self.follows = np.ones(len(codes), bool)
+        self.follows[starts] = False
+        self.before = np.r_[codes[:1], codes[:-1]]
+        pairs, pair = np.unique(self.before << 32 | codes, return_inverse=True)
+        of_pairs = mixed(mixed(words[pairs >> 32]) + words[pairs & 0xFFFFFFFF])
+        self.keys, place = np.unique(np.concatenate([words, of_pairs]), return_inverse=True)
+        self.word, self.pair = place[codes], place[len(words) + pair]
+        self.before = place[self.before]
+
+    def counts(self) -> np.ndarray:
+        size = len(self.keys)
+        return np.bincount(self.word, minlength=size) + np.bincount(self.pair[self.follows], minlength=size)
+
+
+def _ask(partitions: int):
+    """Distinct words and pairs of a slice with their counts, a row for each partition."""
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams = Grams(row["lengths"], row["codes"], row["words"])
+                part = ((grams.keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+                found, first = np.unique(part, return_index=True)
+                keys, counts = np.split(grams.keys, first[1:]), np.split(grams.counts(), first[1:])
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pa.array([row["slice"]] * len(found)),
+                         pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in keys]),
+                         pa.array([pack(n.astype("<u4")) for n in counts])], names=["part", "slice", "keys", "n"])
+    return ask
+
+
+def _count(rows: pd.DataFrame) -> pd.DataFrame:
+    """Count table of one partition, joined to what each slice asked for."""
+    asked = [np.cumsum(unpack(x, "<u8"), dtype=np.uint64) for x in rows["keys"]]
+    _, place = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(place, weights=np.concatenate([unpack(x, "<u4") for x in rows["n"]])).astype("<i8")
+    answers = np.split(total[place], np.cumsum([len(x) for x in asked])[:-1])
+    return pd.DataFrame({"slice": rows["slice"], "part": rows["part"], "counts": [pack(x) for x in answers]})
+
+
+def _score(total: int, backoff: float, least_count: int):
+    def score(batches):
+        for batch in batches:
+            for i, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
+                grams = Grams(row["lengths"], row["codes"], row["words"])
+                answers = sorted(row["answers"] or [], key=lambda x: x["part"])
+                counts = np.concatenate([np.zeros(0, "<i8"), *[unpack(x["counts"], "<i8") for x in answers]])
+                known = grams.follows & (counts[grams.pair] >= least_count)
+                logs = np.log(np.maximum(counts, 1))
+                each = np.where(known, logs[grams.pair] - logs[grams.before], logs[grams.word] + np.log(backoff / total))
+                n = len(grams.lengths)
+                text = np.repeat(np.arange(n), grams.lengths)
+                empty = grams.lengths == 0
+                means = [np.bincount(text, x, n) / np.maximum(grams.lengths, 1) for x in (each, known)]
+                yield pa.RecordBatch.from_arrays([batch.column("ids").slice(i, 1).flatten(), *[pa.array(x, mask=empty) for x in means]],
+                                                 names=["doc_id", "mean_log_score", "known_pairs"])
+    return score
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF, least_count: int = LEAST_COUNT,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    partition_bytes: int = PARTITION_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``mean_log_score`` (natural
     logarithm, over the words of the text) and ``known_pairs``, the share of
     words scored by their pair.  Words are compared without case and surrounding
-    punctuation.  A null text or one without words has null scores.
+    punctuation.  A null text or one without words has null scores; repeated rows
+    and repeated or null ids are scored and counted like any other.
     """
     prepare(docs.sparkSession)
-    placed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text"))
-    pairs = placed.select("place", "text").mapInArrow(_pairs, "place long, gram long, n int")
-    second = F.col("gram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
-    first = F.shiftrightunsigned("gram", WORD_BITS)
-    counts = pairs.groupBy("gram").agg(F.sum("n").alias("pair_count")).where(
-        (F.col("pair_count") >= least_count) & (first != 0))
-    words = pairs.groupBy(second.alias("word")).agg(F.sum("n").alias("word_count"))
-    total = words.agg(F.sum("word_count")).first()[0] or 1
-
-    known = F.col("pair_count").isNotNull()
-    judged = pairs.join(counts, "gram", "left").select(
-        "place", F.when(known, first).otherwise(second).alias("word"), "n",
-        F.when(known, F.log("pair_count")).otherwise(F.lit(float(np.log(backoff / total)))).alias("fixed"),
-        F.when(known, -1).otherwise(1).alias("sign"))
-    by_word = judged.groupBy("word", "place").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("fixed")).alias("fixed"), F.sum(F.col("n") * F.col("sign")).alias("weight"),
-        F.sum(F.when(F.col("sign") < 0, F.col("n")).otherwise(0)).alias("known"))
-    scores = by_word.join(words, "word").groupBy("place").agg(
-        (F.sum(F.col("fixed") + F.col("weight") * F.log("word_count")) / F.sum("n")).alias("mean_log_score"),
-        (F.sum("known") / F.sum("n")).alias("known_pairs"))
-    return placed.select("doc_id", "place").join(scores, "place", "left").select("doc_id", "mean_log_score", "known_pairs")
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    coded = materialize(texts.mapInArrow(
+        _code, f"slice long, ids array<{kind}>, n_words long, lengths binary, codes binary, words binary"), "coded_slices")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = coded.agg(F.sum("n_words")).first()[0] or 1
+
+    asked = coded.select("slice", "lengths", "codes", "words").mapInArrow(
+        _ask(1 + size // partition_bytes), "part long, slice long, keys binary, n binary")
+    answers = asked.groupBy("part").applyInPandas(_count, "slice long, part long, counts binary")
+    answers = answers.groupBy("slice").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
+    return coded.join(answers, "slice", "left").select("ids", "lengths", "codes", "words", "answers").mapInArrow(
+        _score(total, backoff, least_count), f"doc_id {kind}, mean_log_score double, known_pairs double")
