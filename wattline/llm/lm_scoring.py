@@ -25,7 +25,8 @@ from .words import hashed_words, mixed, prepare, slices
 BACKOFF = 0.4
 # Pairs seen less often are not part of the model.
 LEAST_COUNT = 2
-# UTF-8 bytes of text for each partition of the count table.
+# UTF-8 bytes of text in a slice, and for each partition of the count table.
+SLICE_BYTES = 4_000_000
 PARTITION_BYTES = 16_000_000
 
 
@@ -43,7 +44,7 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
 def _code(batches):
     """Each slice as one row: its distinct words, and its texts as their codes."""
     task = TaskContext.get().partitionId() << 33
-    for number, part in enumerate(slices(batches)):
+    for number, part in enumerate(slices(batches, limit=SLICE_BYTES)):
         bounds, hashes = hashed_words(part.column("text"))
         words, codes = np.unique(hashes, return_inverse=True)
         ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id"))
