@@ -27,7 +27,7 @@ BACKOFF = 0.4
 LEAST_COUNT = 2
 # UTF-8 bytes of text in a slice, and for each partition of the count table.
 SLICE_BYTES = 4_000_000
-PARTITION_BYTES = 16_000_000
+PARTITION_BYTES = 6_000_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
