@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattline.plans import ingest as ing
 from wattline.sources.catalog import SchemaMismatch, read_table
 from wattline.sources.schemas import SCHEMAS
-from wattline.streaming.upsert import halfhourly_table, start_upsert
+from wattline.streaming.upsert import (halfhourly_table, read_segment_energy, segment_energy_batch, start_upsert,
+                                       upsert_batch)
 
 T = dt.datetime
 
@@ -58,13 +59,42 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, small, scratch):
                       "Conso_moy", ing.HH_COLUMNS, os.path.join(scratch, "base"))
     inc = raw.where(F.col("received_at") >= cut)
     q = os.path.join(scratch, "q")
-    m1 = ing.merge_increment(spark, base.clean_path, inc, os.path.join(scratch, "v1"), q)
-    m2 = ing.merge_increment(spark, os.path.join(scratch, "v1"), inc, os.path.join(scratch, "v2"), q)
     full = ing.ingest_halfhourly_load(spark, small, os.path.join(scratch, "full"))
     cols = full.columns
-    for m in (m1, m2):
-        assert m.select(*cols).exceptAll(full).count() == 0
-        assert full.exceptAll(m.select(*cols)).count() == 0
+    stored = []
+    for _ in range(2):
+        merged = ing.merge_increment(spark, base.clean_path, inc, q)
+        assert merged.select(*cols).exceptAll(full).count() == 0
+        assert full.exceptAll(merged.select(*cols)).count() == 0
+        stored.append(spark.read.parquet(base.clean_path).count())
+    assert stored[0] == stored[1]
+
+
+def test_repeated_merge_of_invalid_rows_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
+    early = F.lit(T(2014, 1, 3)).cast("timestamp_ntz")
+    base = ing.ingest(spark, rows.where(F.col("received_at") < early), ing.halfhourly_rules(), ing.HH_KEYS,
+                      "Conso_moy", ing.HH_COLUMNS, os.path.join(scratch, "base"))
+    # The increment holds corrections and, made up for the test, all invalid rows again.
+    late = rows.where((F.col("received_at") >= early) | F.expr("nb_clients < 1 OR Conso_moy < 0"))
+    q = os.path.join(scratch, "q")
+    merged = [sorted(ing.merge_increment(spark, base.clean_path, late, q).collect(), key=str) for _ in range(2)]
+    assert merged[0] == merged[1]
+    assert {r.DateTime: (r.Conso_moy, r.n_versions) for r in merged[1]} == {
+        T(2014, 1, 1, 0, 0): (0.3, 2), T(2014, 1, 1, 0, 30): (None, 1), T(2014, 1, 1, 1, 0): (0.5, 2)}
+    assert spark.read.parquet(q).count() == 2
+
+
+def test_energy_follows_a_reading_to_another_segment(spark, scratch):
+    # Made up for the test: a correction moves a segment's only reading of the day.
+    first = [("ACORN-A", "Affluent", "X1", T(2014, 1, 1), dt.date(2014, 1, 1), 10, 0.2, T(2014, 1, 1, 1))]
+    moved = [("ACORN-B", "Affluent", "X1", T(2014, 1, 1), dt.date(2014, 1, 1), 10, 0.5, T(2014, 1, 2, 1))]
+    table, energy = halfhourly_table(os.path.join(scratch, "t")), os.path.join(scratch, "e")
+    for i, rows in enumerate((first, moved)):
+        batch = spark.createDataFrame(rows, SCHEMAS["halfhourly_load"])
+        upsert_batch(table, "Conso_moy", "Date")(batch, i)
+        segment_energy_batch(spark, table, energy)(batch, i)
+    assert [(r.Acorn, r.total_kwh) for r in read_segment_energy(spark, energy).collect()] == [("ACORN-B", 5.0)]
 
 
 def test_schema_mismatch_names_the_table(spark, scratch):

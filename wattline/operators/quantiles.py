@@ -13,8 +13,12 @@ order statistics are found by bracketing:
    columns, counts the values below and up to each bracket; this verifies
    that the target ranks lie inside (otherwise the bracket is widened to the
    whole group, which only happens for small groups);
-3. only the values inside a bracket (about 6 / accuracy of each group) are
-   ranked by a window, and the two order statistics are read off.
+3. the values inside a bracket (about 6 / accuracy of each group) are counted
+   per distinct value, and the two order statistics are read off the running
+   count, so ties never pile up in one task.
+
+The brackets are written once and read by both passes: a sketch computed anew
+may merge in another order and give other brackets.
 """
 
 from __future__ import annotations
@@ -57,7 +61,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         cols[f"_frac{i}"] = pos - F.floor(pos)
         cols[f"_lo{i}"] = F.col("_br")[2 * i]
         cols[f"_hi{i}"] = F.col("_br")[2 * i + 1]
-    targets = stats.withColumns(cols).drop("_br")
+    targets = materialize(stats.withColumns(cols).drop("_br"), "quantile_brackets")
     # One row per value; every bracket of its group travels as columns.
     joined = vals.join(targets, on=group_cols)
     checks = joined.groupBy(*group_cols).agg(
@@ -81,14 +85,17 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
                                            F.col(f"_frac{i}").alias("frac"))))
     cand = vals.join(t, on=group_cols).select(
         *group_cols, "n", "_v", F.explode(F.filter(F.array(*inside), lambda e: e.isNotNull())).alias("c"))
-    cand = cand.select(*group_cols, "n", "_v", "c.*")
+    cand = cand.select(*group_cols, "n", "_v", "c.*").groupBy(
+        *group_cols, "n", "pi", "off", "rlo", "rhi", "frac", "_v").agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*group_cols, "pi").orderBy("_v")
-    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("off"))
-    picked = ranked.where((F.col("_rank") == F.col("rlo")) | (F.col("_rank") == F.col("rhi")))
-    per_p = picked.groupBy(*group_cols, "n", "pi").agg(
+    # Each distinct value holds the ranks from _first up to, but not including, _next.
+    ranked = cand.withColumn("_next", F.sum("_copies").over(w) + F.col("off")).withColumn(
+        "_first", F.col("_next") - F.col("_copies"))
+    holds = lambda rank: (F.col(rank) >= F.col("_first")) & (F.col(rank) < F.col("_next"))
+    per_p = ranked.where(holds("rlo") | holds("rhi")).groupBy(*group_cols, "n", "pi").agg(
         F.first("frac").alias("frac"),
-        F.max(F.when(F.col("_rank") == F.col("rlo"), F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("_rank") == F.col("rhi"), F.col("_v"))).alias("v_hi"))
+        F.max(F.when(holds("rlo"), F.col("_v"))).alias("v_lo"),
+        F.max(F.when(holds("rhi"), F.col("_v"))).alias("v_hi"))
     per_p = per_p.withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
     return per_p.groupBy(*group_cols, "n").agg(
         *[F.max(F.when(F.col("pi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])

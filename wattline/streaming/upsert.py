@@ -37,9 +37,13 @@ class KeyedTable:
     def log(self) -> str:
         return os.path.join(self.path, "log")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the latest version of each key over the log."""
-        return latest_versions(spark.read.parquet(self.log).select(*self.columns), self.keys, self.version)
+    def read(self, spark: SparkSession, days: list | None = None) -> DataFrame:
+        """The current table: the latest version of each key over the log.
+        With ``days`` only the log's partitions of those dates are read."""
+        log = spark.read.parquet(self.log).select(*self.columns)
+        if days is not None:
+            log = log.where(F.col("Date").isin(days))
+        return latest_versions(log, self.keys, self.version)
 
     def append(self, batch: DataFrame, partition_col: str) -> None:
         batch.write.mode("append").partitionBy(partition_col).parquet(self.log)
@@ -112,16 +116,15 @@ def segment_energy_batch(spark: SparkSession, table: KeyedTable, energy_log: str
     """Recompute the (Acorn, Date) totals touched by a batch from the keyed
     table and append them to the energy log, tagged with the batch id.
 
-    Only the touched days are read back (a partition-pruned semi-join on the
-    day), so the work per batch follows the batch, not the table.
+    Only the log partitions of the touched days are read back, so the work per
+    batch follows the batch, not the table.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         touched = batch.where(F.col("area").isNotNull() & F.col("DateTime").isNotNull()).select("Date").distinct()
         days = [r["Date"] for r in touched.collect()]
         if not days:
             return
-        current = table.read(spark).where(F.col("Date").isin(days))
-        totals = segment_totals(current).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        totals = segment_totals(table.read(spark, days)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         totals.write.mode("append").parquet(energy_log)
     return run
 
@@ -135,6 +138,12 @@ def segment_totals(latest: DataFrame) -> DataFrame:
 
 
 def read_segment_energy(spark: SparkSession, energy_log: str) -> DataFrame:
-    """The latest recomputation of each (Acorn, Date) over the energy log."""
+    """The latest recomputation of each day over the energy log.
+
+    A batch recomputes all segments of a day, so older rows of that day no
+    longer hold, also those of a segment that has lost its last reading.
+    """
     log = spark.read.parquet(energy_log)
-    return latest_versions(log, ["Acorn", "Date"], "batch_id").drop("batch_id")
+    newest = log.groupBy("Date").agg(F.max("batch_id").alias("batch_id"))
+    # A batch replayed after a restart has written its rows twice.
+    return log.join(newest, ["Date", "batch_id"], "left_semi").dropDuplicates(["Acorn", "Date"]).drop("batch_id")
