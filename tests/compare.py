@@ -40,7 +40,7 @@ def spark_schema_in_duckdb_terms(schema) -> list[tuple[str, str]]:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v

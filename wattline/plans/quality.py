@@ -14,7 +14,7 @@ from ..operators.ordering import global_position
 from ..operators.parsing import parse_decimal_comma, parse_wallclock
 from ..operators.quantiles import exact_quantiles
 from ..sources.catalog import read_table
-from .inputs import daily_series
+from .inputs import daily_series, halfhourly_series
 
 
 def _missing_flags(df: DataFrame) -> dict[str, object]:
@@ -216,3 +216,24 @@ def detect_column_roles(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, time_column string, value_column string, "
               "numeric_columns array<string>, categorical_columns array<string>")
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and day: which load feeds report it, and how far their energy
+    and their number of readings differ.  Columns of an absent feed are null."""
+    none = F.lit(None)
+    daily = daily_series(spark, root, ["nb_pts", "Conso_kWh"]).select(
+        "area", "Date", F.lit(1).alias("feed"), F.col("Conso_kWh").alias("daily_kwh"), none.cast("double").alias("halfhourly_kwh"),
+        F.col("nb_pts").alias("daily_points"), none.cast("long").alias("halfhourly_points"))
+    halfhourly = halfhourly_series(spark, root, ["Date", "Conso_moy"]).groupBy("area", "Date").agg(
+        F.lit(2).alias("feed"), none.cast("double").alias("daily_kwh"), F.sum("Conso_moy").alias("halfhourly_kwh"),
+        none.cast("long").alias("daily_points"), F.count("Conso_moy").alias("halfhourly_points"))
+    values = ["daily_kwh", "halfhourly_kwh", "daily_points", "halfhourly_points"]
+    # Each feed has one row per area and day at most, so the maximum is its value.
+    both = daily.unionByName(halfhourly).groupBy("area", "Date").agg(
+        F.sum("feed").alias("feeds"), *[F.max(c).alias(c) for c in values])
+    source = F.when(F.col("feeds") == 3, "both").when(F.col("feeds") == 1, "daily").otherwise("halfhourly")
+    return both.select(
+        "area", "Date", source.alias("source"), "daily_kwh", "halfhourly_kwh",
+        (F.col("daily_kwh") - F.col("halfhourly_kwh")).alias("diff_kwh"), "daily_points", "halfhourly_points",
+        (F.col("daily_points") - F.col("halfhourly_points")).alias("diff_points"))
