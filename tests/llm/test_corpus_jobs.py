@@ -153,6 +153,27 @@ def test_repeated_lines_go_and_the_first_stay(spark):
         assert got[i].text.startswith(f"own {i} start") and got[i].text.endswith(f"own {i} end")
 
 
+def test_repeated_passages_go_whatever_their_lines(spark):
+    """Texts of their own around one passage of 60 words, in 1, 2, 3 and 6 lines."""
+    for lines in (1, 2, 3, 6):
+        docs, passages = [], []
+        for n in range(12):
+            words = prose(700 + n, 60)
+            passages.append("\n".join(" ".join(words[i:i + 60 // lines]) for i in range(0, 60, 60 // lines)))
+            docs += [(2 * n + i, "\n".join([" ".join(prose(1000 + 2 * n + i, 20)), passages[n], f"own end {n} {i}"])) for i in (0, 1)]
+        got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(frame(spark, docs)).collect()}
+        for i, text in docs:
+            assert got[i].text == (text if i % 2 == 0 else text.replace(passages[i // 2] + "\n", ""))
+            assert got[i].n_removed == (lines if i % 2 else 0)
+
+
+def test_a_line_repeated_in_one_text_stays_once(spark):
+    line, short = " ".join(prose(41, 60)), " ".join(prose(42, 5))
+    text = "\n".join(["start", line, line, "middle", line, *[short] * 20, "end"])
+    got = line_dedup.remove_repeated_lines(frame(spark, [(1, text)])).first()
+    assert got.text == f"start\n{line}\nmiddle\n{short}\nend"
+
+
 def test_leaks_with_changed_words(spark):
     item, words = prose(7, 40), prose(8, 300)
     changed = item[:10] + ["other"] + item[11:30] + item[31:]

@@ -70,7 +70,7 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without passages of several lines that stand elsewhere."""
+    """Documents without passages that stand elsewhere."""
     return line_dedup.remove_repeated_lines(_read(spark, folder, "documents"))
 
 
