@@ -24,6 +24,8 @@ DIMENSIONS = 1 << 14
 SAMPLE_ROWS = 8_000
 SHARDS = 4
 UNKNOWN = "und"
+# Share of the labelled rows kept aside that must reach the least score of a known language.
+CLEAN_SHARE = 0.999
 # UTF-8 bytes of text coded at a time: the codes take ten times as much memory.
 SLICE_BYTES = 3_000_000
 # Values of a text add up to this, so that weights stay near one.
@@ -35,6 +37,8 @@ class LanguageModel(NamedTuple):
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    # Texts with a lower score fit none of the languages.
+    least_score: float = 0.0
 
 
 def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +117,13 @@ def _temperature(scores: np.ndarray, right: np.ndarray) -> float:
     return float(min(np.geomspace(0.1, 10, 60), key=loss))
 
 
+def _least_score(scores: np.ndarray, temperature: float) -> float:
+    """The calibrated score that all but a few of the labelled texts reach."""
+    s = scores / temperature
+    top = 1 / np.exp(s - s.max(1, keepdims=True)).sum(1)
+    return float(np.quantile(top, 1 - CLEAN_SHARE, method="lower"))
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from ``labelled`` (``text``, ``lang``); rows without either are left out.
 
@@ -149,8 +160,11 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
                 yield pa.RecordBatch.from_arrays([pa.array([languages.index(lang)]), pa.array([(x @ weights[codes]).tolist()])],
                                                  names=["right", "scores"])
     aside = sample.where(F.col("shard") == SHARDS).mapInArrow(score, "right long, scores array<double>").collect()
-    temperature = _temperature(np.array([x["scores"] for x in aside]), np.array([x["right"] for x in aside])) if aside else 1.0
-    return LanguageModel(languages, idf, weights, temperature)
+    if not aside:
+        return LanguageModel(languages, idf, weights, 1.0)
+    scores = np.array([x["scores"] for x in aside])
+    temperature = _temperature(scores, np.array([x["right"] for x in aside]))
+    return LanguageModel(languages, idf, weights, temperature, _least_score(scores, temperature))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lang_pred",
@@ -162,7 +176,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
-        languages, idf, weights, temperature = sent.value
+        languages, idf, weights, temperature, _ = sent.value
         table = np.column_stack([weights * idf[:, None], idf]).astype(np.float32)
         langs, scores = [], []
         part = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
