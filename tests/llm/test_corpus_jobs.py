@@ -227,6 +227,25 @@ def test_personal_data_spans(spark):
     assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
 
 
+def test_common_loose_forms_of_personal_data_are_added(spark):
+    """The addresses and numbers are made up for this test."""
+    texts, loose = [], {}
+    for i in range(400):
+        a, b, c = prose(3000 + i, 3)
+        n = np.random.default_rng(i).integers(200, 999, 3)
+        phone = f"({n[0]}) {n[1]}-{n[2]}7"
+        if i % 2:
+            loose[i] = (f"{a} [at] {b} [dot] com", phone)
+            texts.append((i, f"{c} {loose[i][0]} or {phone} {c}"))
+        else:
+            texts.append((i, f"{c} {a}@{b}.com or +1 {phone} {c} on 2024-0{1 + i % 9}-11 {c} key f{n[0]}{n[1]}{n[2]}c"))
+    got = {r.doc_id: r.spans for r in pii.find_personal_data(frame(spark, texts)).collect()}
+    for i, text in texts:
+        places = [(k, text.index(x), text.index(x) + len(x)) for k, x in zip(("address", "number"), loose.get(i, ()))]
+        assert all(f"{k}:{a}:{b}" in got[i] for k, a, b in places), (text, got[i])
+        assert i in loose or ("number" not in got[i] and "address" not in got[i])
+
+
 def test_language_model_scores_equal_plain_counts(spark):
     texts = [(i, " ".join(np.random.default_rng(i).choice(SYLLABLES, 5 * i))) for i in range(40)] + [(40, None), (3, "Ka, ro!")]
     words = [[w.strip(",!").lower() for w in (t or "").split()] for _, t in texts]
