@@ -218,13 +218,30 @@ def test_secret_spans_and_ownership(spark):
     assert got[2].spans == "opaque:4:29" and got[3].spans == "" and got[3].n_copied == 1
 
 
+def luhn(number: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+
+def strict_personal_data(text: str) -> list[tuple]:
+    """Matches of the strict formats by Python's ``re``; those that fail their check go."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return [(m.start(), rank, kind, m.end()) for rank, (kind, pattern, right) in enumerate(kinds) for m in re.finditer(pattern, text) if right(m)]
+
+
 def test_personal_data_spans(spark):
     """The addresses and numbers are made up for this test."""
-    texts = [(1, "\U0001f600 a@b.c%d@e.f mail 1.2.3.4 or 256.1.1.1, 4242 4242-4242 4242 and +1 (663) 555-6869."), (2, "no data 12")]
+    texts = [(1, "\U0001f600 a@b.c%d@e.f mail 1.2.3.4 or 256.1.1.1, 4242 4242-4242 4242 and +1 (663) 555-6869."), (2, "no data 12"),
+             (3, "key: 4242424242424242@x.com and 1.2.3.4@example.org, +4242424242424242."), (4, "+1.2.3.4567890 4242-4242-4242-4242@a.b 10.0.0.1.9")]
     got = {r.doc_id: r for r in pii.find_personal_data(frame(spark, texts)).collect()}
-    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (2, 1, 1, 1)
-    assert got[1].spans.startswith("email:2:7,email:7:13,ip:19:26,card:") and got[2].spans == ""
-    assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
+    for i, text in texts:
+        found = strict_personal_data(text)
+        assert got[i].base_sha256 == digest(found), (got[i].spans, sorted(found))
+        assert [got[i][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [sum(x[1] == r for x in found) for r in range(4)]
+    assert got[3].spans.startswith("email:5:27,card:5:21,") and got[2].spans == ""
 
 
 def test_common_loose_forms_of_personal_data_are_added(spark):

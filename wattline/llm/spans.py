@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "struct<start:int,end:int,rank:int,kind:string,value:string>"
+# Spans sort by their fields in this order.
+SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 NO_SPANS = f"cast(array() as array<{SPAN}>)"
 
 
@@ -30,7 +31,7 @@ def find_spans(text: str, pattern: str, kind: str, rank: int) -> Column:
     starts = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), add,
                          lambda done: F.slice(F.split(done["starts"], ","), 1, F.size(matches)))
     spans = F.zip_with(starts, matches, lambda start, value: F.struct(
-        start.cast("int").alias("start"), (start.cast("int") + F.length(value)).alias("end"), F.lit(rank).alias("rank"),
+        start.cast("int").alias("start"), F.lit(rank).alias("rank"), (start.cast("int") + F.length(value)).alias("end"),
         F.lit(kind).alias("kind"), value.alias("value")))
     return F.when(F.col(text).rlike(pattern), spans).otherwise(F.expr(NO_SPANS))
 
