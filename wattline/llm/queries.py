@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` and ``benchmark`` tables of a folder.
+"""Jobs over the ``documents``, ``benchmark`` and ``pages`` tables of a folder.
 
 Each one takes ``(spark, folder)`` and reads every row and whole text.  The
 tokenizer jobs find their vocabulary in the folder named by ``TOKENIZER_DIR``.
@@ -7,13 +7,14 @@ tokenizer jobs find their vocabulary in the folder named by ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, near_dedup, packing, pii, secrets,
-               token_counts)
+from . import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, manifest, near_dedup, packing, pii, secrets,
+               term_divergence, token_counts, web_archive)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -82,3 +83,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of each document."""
     return exact_dedup.mark_duplicates(_read(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of each document against the manifest of all; a fifth of them are
+    checked as received by a reader that lower-cases A to Z."""
+    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    text = F.when(damaged, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    return manifest.prove_rows(_read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+
+
+def web_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures of all pages, from archives written for this run."""
+    pages, archives = _read(spark, folder, "pages"), run_folder(spark, "web_archive")
+    web_archive.write_archives(pages, archives)
+    return web_archive.capture_histories(spark, archives, pages.schema["page_id"].dataType.simpleString())
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the terms of each source differ from its language and from other sources."""
+    return term_divergence.source_divergence(_read(spark, folder, "documents"))
