@@ -6,6 +6,8 @@ import os
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -97,11 +99,37 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def materialize(df, job: str = "intermediate"):
+# Folders written by ``materialize`` inside each open ``temporary_tables`` block.
+_TEMPORARY: ContextVar[tuple[list[str], ...]] = ContextVar("temporary tables", default=())
+
+
+def materialize(df, job: str = "intermediate", keep: bool = False):
     """Cut a plan's lineage by writing the rows once to a new folder under
     the shared root and reading them back, so that a small intermediate
     table used by several branches is computed once (and survives the loss
-    of an executor).  Unlike ``checkpoint``, the rows are computed one time."""
+    of an executor).  Unlike ``checkpoint``, the rows are computed one time.
+
+    Inside a ``temporary_tables`` block the folder lasts until the block ends;
+    one to ``keep`` lasts as long as the surrounding block, if any.
+    """
     path = run_folder(df.sparkSession, job)
+    blocks = _TEMPORARY.get()[:-1] if keep else _TEMPORARY.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the tables that ``materialize`` writes inside the block when it
+    ends.  Rows that leave the block must come from tables written with ``keep``."""
+    folders: list[str] = []
+    token = _TEMPORARY.set((*_TEMPORARY.get(), folders))
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
