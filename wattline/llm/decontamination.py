@@ -18,6 +18,8 @@ from .words import hashed_words, prepare, slices, window_hashes
 # Share of an item's words that may be wrong, and test items searched for in one pass.
 ERROR_RATE = 0.15
 BLOCK_ITEMS = 20_000
+# Items of fewer words stand in ordinary prose by chance and are no evidence of a leak.
+LEAST_WORDS = 8
 
 
 def myers_distance(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -44,13 +46,13 @@ def myers_distance(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class Pieces:
     """The pieces of a block of test items, looked up by length and hash."""
 
-    def __init__(self, ids: list, texts: list, error_rate: float):
+    def __init__(self, ids: list, texts: list, error_rate: float, least_words: int):
         bounds, hashes = hashed_words(pa.array(texts, pa.string()))
         self.items = {}
         by_length: dict[int, list] = {}
         for item, a, b in zip(ids, bounds, bounds[1:]):
             words = hashes[a:b]
-            if not len(words):
+            if len(words) < max(least_words, 1):
                 continue
             budget = int(len(words) * error_rate)
             number = len(self.items)
@@ -78,13 +80,13 @@ class Pieces:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_items: int = BLOCK_ITEMS,
-               id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+               least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row for each document and test item that it holds:
     ``doc_id, item_id, distance, n_words, first_word``.
 
     Words are compared without case and surrounding punctuation.  An item may
-    differ in ``error_rate`` of its words, rounded down; items and texts without
-    words match nothing.  A row of ``docs`` gives an item once, at its best place.
+    differ in ``error_rate`` of its words, rounded down; items of fewer than
+    ``least_words`` words, and texts without words, match nothing.  A row of ``docs`` gives an item once, at its best place.
     Test items are taken ``block_items`` at a time, so what is sent to the
     executors stays bounded however large the benchmark is.
     """
@@ -99,14 +101,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     for block in range(blocks):
         held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
         sent = spark.sparkContext.broadcast((held[item_col].tolist(), held["text"].tolist()))
-        found = rows.mapInArrow(_search(sent, error_rate, schema), schema)
+        found = rows.mapInArrow(_search(sent, error_rate, least_words), schema)
         result = found if blocks == 1 else result.unionAll(found)
     return result
 
 
-def _search(sent, error_rate: float, schema: str):
+def _search(sent, error_rate: float, least_words: int):
     def search(batches):
-        pieces = Pieces(*sent.value, error_rate)
+        pieces = Pieces(*sent.value, error_rate, least_words)
         for part in slices(batches):
             bounds, hashes = hashed_words(part.column("text"))
             best: dict[tuple, tuple] = {}

@@ -193,6 +193,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     text = F.col(text_col)
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
     found = F.pandas_udf(predict, "lang string, score double")(F.when(readable, text).otherwise(F.lit("")))
-    return docs.withColumn("_language", found).select(
-        *docs.columns, F.when(readable, F.col("_language.lang")).otherwise(F.lit(UNKNOWN)).alias(name),
-        F.when(readable, F.col("_language.score")).otherwise(F.lit(0.0)).alias(score))
+    return docs.select(F.struct("*").alias("doc"), readable.alias("readable"), found.alias("found")).select(
+        "doc.*", F.when(F.col("readable"), F.col("found.lang")).otherwise(F.lit(UNKNOWN)).alias(name),
+        F.when(F.col("readable"), F.col("found.score")).otherwise(F.lit(0.0)).alias(score))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, temporary_tables
 from .components import connected_components
 from .words import hashed_words, mixed, prepare, ranges, slices, window_hashes
 
@@ -149,16 +149,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     names = ["id", "row", "whole", "bands", "shingles"]
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, row long, whole long, bands array<long>, shingles binary"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(texts.mapInArrow(_describe(bands, band_size, shingle, names), schema), "signatures")
-
-    same = materialize(rows.where("whole is not null").groupBy("whole").agg(F.min("row").alias("row")), "distinct_texts")
-    distinct = rows.select("row", "bands").join(same.select("row"), "row")
-    classes = connected_components(near_links(distinct, rows.select("row", "shingles"), similarity, block))
-    of_text = same.join(classes, same["row"] == classes["node"], "left").select(
-        "whole", F.coalesce("component", "row").alias("class"))
-    placed = rows.select("id", "row", "whole").join(of_text, "whole", "left").select(
-        "id", "row", F.coalesce("class", "row").alias("class"))
-    placed = materialize(placed, "near_classes")
+    with temporary_tables(docs.sparkSession):
+        rows = materialize(texts.mapInArrow(_describe(bands, band_size, shingle, names), schema), "signatures")
+        same = materialize(rows.where("whole is not null").groupBy("whole").agg(F.min("row").alias("row")), "distinct_texts")
+        distinct = rows.select("row", "bands").join(same.select("row"), "row")
+        classes = connected_components(near_links(distinct, rows.select("row", "shingles"), similarity, block))
+        of_text = same.join(classes, same["row"] == classes["node"], "left").select(
+            "whole", F.coalesce("component", "row").alias("class"))
+        placed = rows.select("id", "row", "whole").join(of_text, "whole", "left").select(
+            "id", "row", F.coalesce("class", "row").alias("class"))
+        placed = materialize(placed, "near_classes", keep=True)
     first = placed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.count("*").alias("class_size"))
     return placed.join(first, "class").select(F.col("id").alias("doc_id"), F.col("first.id").alias("class_id"), "class_size",
                                               (F.col("row") == F.col("first.row")).alias("kept"))
