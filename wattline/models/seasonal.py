@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 REPEATS = 3
+# Errors beyond this many deviations of the series belong to a model that can't be inverted.
+RUNAWAY = 1e4
 
 
 @dataclass(frozen=True)
@@ -50,64 +52,58 @@ def _lagged(x: np.ndarray, lags: list[int]) -> np.ndarray:
     return out
 
 
-def _least_squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    rows = ~(np.isnan(x).any(axis=1) | np.isnan(y))
-    return np.linalg.lstsq(x[rows], y[rows], rcond=None)[0]
-
-
 class SeasonalModel:
-    """``y`` (no gaps) with covariates ``x`` under one order."""
+    """``y`` (no gaps) with covariates ``x`` under one order, estimated on the days from ``first`` on."""
 
-    def __init__(self, order: Order, y: np.ndarray, x: np.ndarray):
-        self.order, self.y = order, y
-        self.w, self.x = order.differenced(y), order.differenced(x)
+    def __init__(self, order: Order, y: np.ndarray, x: np.ndarray, first: int = 0):
+        self.order, self.y, self.x, self.first = order, y, x, first
+        self.w = order.differenced(y)
         # A level is estimated only where no difference takes it away.
         self.level = np.ones((len(y), int(order.d + order.sd == 0)))
-        self.known = np.column_stack([self.level, self.x, _lagged(self.w, order.lags)])
-        long = np.column_stack([self.level, self.x, _lagged(self.w, [*range(1, order.season + 2)])])
-        errors = self.w - long @ _least_squares(long, self.w)
+        given = np.column_stack([self.level, order.differenced(x)])
+        self.known = np.column_stack([given, _lagged(self.w, order.lags)])
+        long = np.column_stack([given, _lagged(self.w, [*range(1, order.season + 2)])])
+        errors = self.w - long @ self._least_squares(long)
         self.coef, self.residuals, best = None, None, np.inf
         for _ in range(REPEATS):
-            inputs = np.column_stack([self.known, _lagged(np.nan_to_num(errors), order.errors)])
-            coef = _least_squares(inputs, self.w)
+            coef = self._least_squares(np.column_stack([self.known, _lagged(np.nan_to_num(errors), order.errors)]))
             errors = self._errors(coef)
-            size = float(np.nansum(errors ** 2))
+            size = float(np.nansum(errors[first:] ** 2))
             if not np.isfinite(size) or size >= best:
                 break
             self.coef, self.residuals, best = coef, errors, size
         if self.coef is None:
             raise ValueError("the errors of this model grow without bound")
 
+    def _least_squares(self, inputs: np.ndarray) -> np.ndarray:
+        rows = ~(np.isnan(inputs).any(axis=1) | np.isnan(self.w))
+        rows[:self.first] = False
+        if rows.sum() <= inputs.shape[1]:
+            raise ValueError("the series is too short for this model")
+        return np.linalg.lstsq(inputs[rows], self.w[rows], rcond=None)[0]
+
     def _errors(self, coef: np.ndarray) -> np.ndarray:
         """What each value differs by from its forecast one step before; errors before the first are 0."""
         split = self.known.shape[1]
         rest = self.w - self.known @ coef[:split]
         start = int(np.isnan(rest).sum())
+        limit = RUNAWAY * max(float(np.nanstd(self.w)), 1e-9)
         errors, past = rest.tolist(), list(zip(coef[split:].tolist(), self.order.errors))
         for t in range(start, len(errors)):
             errors[t] -= sum(c * errors[t - lag] for c, lag in past if t - lag >= start)
-            if abs(errors[t]) > 1e9:
+            if abs(errors[t]) > limit:
                 return np.full(len(errors), np.inf)
         return np.array(errors)
 
     def forecast(self, x: np.ndarray) -> np.ndarray:
         """The values after the last one, given their covariates; each feeds the next."""
         o, n = self.order, len(self.y)
-        ahead = o.differenced(np.concatenate([self.history_x, x]))[len(self.history_x):]
+        ahead = o.differenced(np.concatenate([self.x, x]))[n:]
         w, y, errors = self.w.tolist(), self.y.tolist(), np.nan_to_num(self.residuals).tolist()
         for row in ahead:
             t = len(w)
             inputs = [1.0] * self.level.shape[1] + row.tolist() + [w[t - lag] for lag in o.lags] + [errors[t - lag] for lag in o.errors]
             w.append(float(np.dot(self.coef, inputs)))
             errors.append(0.0)
-            value = w[t] + (y[t - 1] if o.d else 0.0) + (y[t - o.season] if o.sd else 0.0) - (y[t - o.season - 1] if o.d and o.sd else 0.0)
-            y.append(value)
+            y.append(w[t] + (y[t - 1] if o.d else 0.0) + (y[t - o.season] if o.sd else 0.0) - (y[t - o.season - 1] if o.d and o.sd else 0.0))
         return np.array(y[n:])
-
-    history_x: np.ndarray
-
-
-def fit_seasonal(order: Order, y: np.ndarray, x: np.ndarray) -> SeasonalModel:
-    model = SeasonalModel(order, y, x)
-    model.history_x = x
-    return model
