@@ -12,13 +12,15 @@ order statistics are found by bracketing:
 2. one pass over the values, with every bracket of the group attached as
    columns, counts the values below and up to each bracket; this verifies
    that the target ranks lie inside (otherwise the bracket is widened to the
-   whole group, which only happens for small groups);
+   whole group: the sketch is off by at most n / accuracy ranks and the bracket
+   spans three times that, so this takes a group of fewer than ``accuracy`` values);
 3. the values inside a bracket (about 6 / accuracy of each group) are counted
    per distinct value, and the two order statistics are read off the running
    count, so ties never pile up in one task.
 
 The brackets are written once and read by both passes: a sketch computed anew
-may merge in another order and give other brackets.
+may merge in another order and give other brackets.  They are one row per group
+and are broadcast after a count, so the values themselves never move by group.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .joins import broadcast_if_small
 
 DEFAULT_ACCURACY = 10000
 
@@ -63,7 +66,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         cols[f"_hi{i}"] = F.col("_br")[2 * i + 1]
     targets = materialize(stats.withColumns(cols).drop("_br"), "quantile_brackets")
     # One row per value; every bracket of its group travels as columns.
-    joined = vals.join(targets, on=group_cols)
+    joined = vals.join(broadcast_if_small(targets), on=group_cols)
     checks = joined.groupBy(*group_cols).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)],
         *[F.count_if(F.col("_v") <= F.col(f"_hi{i}")).alias(f"_upto{i}") for i in range(k)])
@@ -75,6 +78,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         fixed[f"_hi{i}"] = F.when(ok, F.col(f"_hi{i}"))
         fixed[f"_off{i}"] = F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0))
     t = t.withColumns(fixed).drop(*[f"_below{i}" for i in range(k)], *[f"_upto{i}" for i in range(k)])
+    t = materialize(t, "quantile_ranks")
     # Each value is expanded only into the brackets that contain it.
     inside = []
     for i in range(k):
@@ -83,7 +87,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         inside.append(F.when(hit, F.struct(F.lit(i).alias("pi"), F.col(f"_off{i}").alias("off"),
                                            F.col(f"_rlo{i}").alias("rlo"), F.col(f"_rhi{i}").alias("rhi"),
                                            F.col(f"_frac{i}").alias("frac"))))
-    cand = vals.join(t, on=group_cols).select(
+    cand = vals.join(broadcast_if_small(t), on=group_cols).select(
         *group_cols, "n", "_v", F.explode(F.filter(F.array(*inside), lambda e: e.isNotNull())).alias("c"))
     cand = cand.select(*group_cols, "n", "_v", "c.*").groupBy(
         *group_cols, "n", "pi", "off", "rlo", "rhi", "frac", "_v").agg(F.count(F.lit(1)).alias("_copies"))

@@ -97,11 +97,12 @@ def peak_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """Moments, quartiles, IQR, CV and range per segment and season (unrounded)."""
-    s = _hh_values(spark, root).withColumn("season", season("DateTime"))
+    # Written once: the moments and the quantiles both read the values.
+    s = materialize(_hh_values(spark, root).select("Acorn", season("DateTime").alias("season"), "Conso_moy"), "season_values")
     m = s.groupBy("Acorn", "season").agg(
         F.avg("Conso_moy").alias("mean"), F.stddev_samp("Conso_moy").alias("std"),
         F.min("Conso_moy").alias("min"), F.max("Conso_moy").alias("max"))
-    q = exact_quantiles(s, ["Acorn", "season"], "Conso_moy", [0.25, 0.5, 0.75], ["q25", "median", "q75"])
+    q = exact_quantiles(s, ["Acorn", "season"], "Conso_moy", [0.25, 0.5, 0.75], ["q25", "median", "q75"], materialized=True)
     j = q.join(m, ["Acorn", "season"])
     return j.select("Acorn", "season", "n", "mean", "median", "std", "min", "max", "q25", "q75",
                     (F.col("q75") - F.col("q25")).alias("iqr"), F.try_divide("std", "mean").alias("cv"),
