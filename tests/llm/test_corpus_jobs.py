@@ -202,6 +202,18 @@ def digest(found) -> str:
     return hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(found)).encode()).hexdigest()
 
 
+def test_key_in_many_repositories_of_one_owner_is_an_example(spark):
+    # Both keys are made up for the test.
+    example, live = "Zk3vQ9pLm2Xw8RtB5nYc7Hd", "Qw7nB2xKd9Lp4VtR6mZc1Js"
+    docs = frame(spark, [(i, f"see {example} here" + (f" and {live} there" if i == 0 else "")) for i in range(5)]).withColumn("source", F.lit("one owner"))
+    got = {r.doc_id: r for r in secrets.find_secrets(docs, copied_repositories=5).collect()}
+    assert (got[0].n_live, got[0].n_copied, got[0].n_repositories) == (1, 1, 5)
+    start = len(f"see {example} here and ")
+    assert got[0].spans == f"opaque:{start}:{start + len(live)}" and got[1].spans == ""
+    below = {r.doc_id: r for r in secrets.find_secrets(docs, copied_repositories=6).collect()}
+    assert (below[0].n_live, below[0].n_copied, below[1].n_live) == (2, 0, 1)
+
+
 def test_secret_spans_and_ownership(spark):
     """The credentials are made up for this test."""
     live, example = "Zk9" * 8 + "q", "Ab3" * 8 + "x"

@@ -3,7 +3,8 @@
 Formats alone can't tell a live credential from the example key of a manual
 that everybody has copied.  The corpus can: the hash of every candidate is
 counted over distinct repositories and owners.  A value that only one owner (or
-very few) holds looks live; one spread over many owners is an example.
+very few) holds looks live; one spread over many owners, or over very many
+repositories of a single owner, is an example.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 6
 # Values held by at least this many owners are widely copied examples.
 COPIED_OWNERS = 3
+# So are values in at least this many repositories, whoever owns them.
+COPIED_REPOSITORIES = 100
 
 
 def _value(span):
@@ -56,26 +59,28 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", copied_owners: int = COPIED_OWNERS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 copied_repositories: int = COPIED_REPOSITORIES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with its secrets.
 
     ``n_assign, n_access, n_hex`` count the known formats and ``base_sha256``
     is the digest of their spans; ``spans`` also holds opaque values that look
-    live because fewer than ``copied_owners`` owners hold them.  ``n_live`` and
-    ``n_copied`` split all candidates by that frequency.  A null text is empty;
-    a missing owner or repository counts as one of its own name.
+    live because fewer than ``copied_owners`` owners and ``copied_repositories``
+    repositories hold them.  ``n_live`` and ``n_copied`` split all candidates by
+    that frequency, and ``n_repositories`` is that of the row's most copied one.
+    A null text is empty; a missing owner or repository counts as one of its own name.
     """
     rows = materialize(candidates(docs, repository, owner, id_col, text_col), "secret_candidates")
     found = (rows.where((F.size("base") > 0) | (F.size("opaque") > 0))
              .select("row", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
              .withColumn("hash", F.sha2(_value(F.col("span")), 256)))
-    live = F.col("n_owners") < copied_owners
+    live = (F.col("n_owners") < copied_owners) & (F.col("n_repositories") < copied_repositories)
     judged = found.join(ownership(found), "hash").groupBy("row").agg(
-        F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"),
+        F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"), F.max("n_repositories").alias("n_repositories"),
         F.collect_list(F.when(live & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"))
     base, zero = F.col("base"), F.lit(0).cast("long")
     return rows.join(judged, "row", "left").select(
         "doc_id", *[count_kind(base, k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added"))).alias("spans"),
-        F.coalesce("n_live", zero).alias("n_live"), F.coalesce("n_copied", zero).alias("n_copied"))
+        F.coalesce("n_live", zero).alias("n_live"), F.coalesce("n_copied", zero).alias("n_copied"),
+        F.coalesce("n_repositories", zero).alias("n_repositories"))
