@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattline.plans import ingest as ing
 from wattline.sources.catalog import SchemaMismatch, read_table
 from wattline.sources.schemas import SCHEMAS
-from wattline.streaming.upsert import (halfhourly_table, read_segment_energy, segment_energy_batch, start_upsert,
-                                       upsert_batch)
+from wattline.streaming.upsert import (WRITERS_PER_DAY, halfhourly_table, read_segment_energy, segment_energy_batch,
+                                       start_upsert, upsert_batch)
 
 T = dt.datetime
 
@@ -131,6 +131,18 @@ def test_stream_upsert_survives_restart(spark, scratch):
     assert got == want
 
 
+def test_stream_log_has_few_files(spark, scratch):
+    # Made up for the test: 40 areas over 3 days, cut into 6 feed files.
+    src = os.path.join(scratch, "feed")
+    times = [T(2014, 1, 1 + d, h) for d in range(3) for h in range(24)]
+    rows = [("ACORN-A", "Affluent", f"X{a}", t, t.date(), 10, 0.5, t + dt.timedelta(hours=1)) for t in times for a in range(40)]
+    spark.createDataFrame(rows, SCHEMAS["halfhourly_load"]).repartition(6).write.parquet(src)
+    table = halfhourly_table(os.path.join(scratch, "table"))
+    start_upsert(spark, src, SCHEMAS["halfhourly_load"], table, "Conso_moy", "Date", os.path.join(scratch, "ck")).awaitTermination()
+    assert len(spark.read.parquet(table.log).inputFiles()) <= 3 * WRITERS_PER_DAY
+    assert table.read(spark).count() == len(rows)
+
+
 def test_stream_segment_energy_equals_batch(spark, small, scratch):
     from wattline.plans import streams
     got = streams.stream_segment_energy(spark, small, os.path.join(scratch, "s"))

@@ -3,7 +3,8 @@
 The feed is read as a file stream in arrival order.  Each micro-batch keeps
 the latest version of every key it holds and appends those rows to the
 table's log, partitioned by day; the table is the latest version per key over
-the log.  Resolution keeps the greatest arrival time, so an older version
+the log.  A micro-batch takes as many files as fit its size, and its rows are
+dealt to tasks by day, so that the log gets few files however the feed is cut.  Resolution keeps the greatest arrival time, so an older version
 arriving late changes nothing, a correction replaces the earlier value, and a
 micro-batch replayed after a restart (Spark re-runs the last uncommitted
 batch from the checkpoint) only appends copies that resolution collapses:
@@ -25,6 +26,12 @@ from ..functions.numeric import nan_to_null
 from ..operators.versions import latest_versions
 
 
+# Size of the feed files read in one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 512_000_000
+# Tasks that write one day of a micro-batch.
+WRITERS_PER_DAY = 4
+
+
 @dataclass
 class KeyedTable:
     """A keyed table kept as an append-only log of resolved versions."""
@@ -62,17 +69,22 @@ def stream_path(path: str) -> str:
     return path
 
 
-def feed_stream(spark: SparkSession, source: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def feed_stream(spark: SparkSession, source: str, schema: StructType, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(stream_path(source)))
 
 
 def upsert_batch(table: KeyedTable, value: str, partition_col: str):
     """The foreachBatch function: resolve the batch, append to the log."""
+    series, time = table.keys
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(table.keys[0]).isNotNull() & F.col(table.keys[1]).isNotNull())
+        rows = batch.where(F.col(series).isNotNull() & F.col(time).isNotNull())
         rows = rows.withColumn(value, nan_to_null(value)).select(*table.columns)
-        table.append(latest_versions(rows, table.keys, table.version), partition_col)
+        # Both follow from the key, so one shuffle serves the resolution and the writing by day.
+        place = {"_day": F.to_date(time), "_writer": F.pmod(F.hash(series), F.lit(WRITERS_PER_DAY))}
+        rows = rows.withColumns(place).repartition(*place)
+        table.append(latest_versions(rows, [*table.keys, *place], table.version).drop(*place), partition_col)
     return run
 
 
@@ -87,13 +99,9 @@ def start_upsert(spark: SparkSession, source: str, schema: StructType, table: Ke
     apply = upsert_batch(table, value, partition_col)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply(batch, batch_id)
-            if extra_batch is not None:
-                extra_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        apply(batch, batch_id)
+        if extra_batch is not None:
+            extra_batch(batch, batch_id)
 
     w = feed_stream(spark, source, schema).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
