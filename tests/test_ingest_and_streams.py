@@ -143,6 +143,17 @@ def test_stream_log_has_few_files(spark, scratch):
     assert table.read(spark).count() == len(rows)
 
 
+def test_segment_energy_takes_files_together(spark, scratch):
+    # Made up for the test: a day cut into 4 feed files is totalled once, not once for each file.
+    rows = [("ACORN-A", "Affluent", "X1", T(2014, 1, 1, h), dt.date(2014, 1, 1), 10, 0.5, T(2014, 1, 2)) for h in range(24)]
+    spark.createDataFrame(rows, SCHEMAS["halfhourly_load"]).repartition(4).write.parquet(os.path.join(scratch, "feed"))
+    table, energy = halfhourly_table(os.path.join(scratch, "t")), os.path.join(scratch, "e")
+    start_upsert(spark, os.path.join(scratch, "feed"), SCHEMAS["halfhourly_load"], table, "Conso_moy", "Date",
+                 os.path.join(scratch, "ck"), extra_batch=segment_energy_batch(spark, table, energy)).awaitTermination()
+    assert spark.read.parquet(energy).count() == 1
+    assert [r.total_kwh for r in read_segment_energy(spark, energy).collect()] == [120.0]
+
+
 def test_stream_segment_energy_equals_batch(spark, small, scratch):
     from wattline.plans import streams
     got = streams.stream_segment_energy(spark, small, os.path.join(scratch, "s"))
