@@ -256,6 +256,20 @@ def test_personal_data_spans(spark):
     assert got[3].spans.startswith("email:5:27,card:5:21,") and got[2].spans == ""
 
 
+def test_personal_data_is_learned_from_every_example(spark, monkeypatch):
+    # Made up for the test: 100 texts with 150 addresses and 150 versions each.
+    texts = [(i, " ".join(f"user{i}x{j}@mail.example {i}.{j}.7" for j in range(150))) for i in range(100)]
+    learned = []
+
+    def fit(self, rows):
+        learned.append(rows.count())
+        raise InterruptedError
+    monkeypatch.setattr(pii.GBTClassifier, "fit", fit)
+    with pytest.raises(InterruptedError):
+        pii.find_personal_data(frame(spark, texts))
+    assert learned[0] > 0.7 * 100 * 300
+
+
 def test_common_loose_forms_of_personal_data_are_added(spark):
     """The addresses and numbers are made up for this test."""
     texts, loose = [], {}

@@ -46,8 +46,6 @@ VERSION = r"^[0-9]{1,3}(?:\.[0-9]{1,3}){2,}$"
 
 FEATURES = ["size", "digits", "letters", "blanks", "dots", "dashes", "brackets", "groups", "longest_group", "has_at",
             "luhn", "cue_before", "word_before", "word_after", "symbol_before", "symbol_after"]
-# Candidates the trees are fitted on, at most; every candidate is judged.
-TRAINING_ROWS = 20_000
 PRECISION = 0.99
 
 
@@ -121,14 +119,15 @@ def _threshold(scored: DataFrame, precision: float) -> float:
     return best
 
 
-def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = PRECISION, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with its personal data.
 
     ``n_email, n_ip, n_card, n_phone`` count the strict formats and
     ``base_sha256`` is the digest of their spans; ``spans`` also holds the
     generous candidates that the trees accept, as kinds ``address`` and
-    ``number``.  A null text is empty.  Without examples of both sorts to learn
+    ``number``.  Of all examples three quarters are learned from and the others set
+    the threshold.  A null text is empty.  Without examples of both sorts to learn
     from, only the strict spans are returned.
     """
     rows = materialize(candidates(docs, id_col, text_col), "personal_candidates")
@@ -136,18 +135,15 @@ def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, prec
     loose = materialize(with_features(loose.withColumn(
         "label", F.when(overlaps(F.col("base"), F.col("span.start"), F.col("span.end")), 1.0).when(something_else(), 0.0))).drop("base", "before", "after"),
         "personal_features")
-    by_label = {x["label"]: x["n"] for x in loose.where("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
     added = None
-    if len(by_label) == 2:
+    if loose.where("label is not null").select("label").distinct().count() == 2:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(loose)
         draw = F.xxhash64("row", "span.start", "span.kind")
-        share = {k: min(1.0, training_rows / 2 / n) for k, n in by_label.items()}
-        drawn = vectors.where(F.col("label").isNotNull()).where(F.pmod(draw, F.lit(1_000_000)) < F.when(F.col("label") == 1, share[1.0] * 1_000_000)
-                              .otherwise(share[0.0] * 1_000_000))
+        examples = vectors.where(F.col("label").isNotNull())
         fold = F.pmod(F.shiftright(draw, 32), F.lit(4)) == 0
-        model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(drawn.where(~fold))
+        model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(examples.where(~fold))
         score = lambda df: model.transform(df).withColumn("score", vector_to_array("probability")[1])
-        limit = _threshold(score(drawn.where(fold)), precision)
+        limit = _threshold(score(examples.where(fold)), precision)
         added = (score(vectors).where(F.col("label").isNull() & (F.col("score") >= limit))
                  .groupBy("row").agg(F.collect_list("span").alias("added")))
     result = rows.join(added, "row", "left") if added is not None else rows.withColumn("added", F.expr(NO_SPANS))
