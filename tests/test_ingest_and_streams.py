@@ -154,6 +154,15 @@ def test_segment_energy_takes_files_together(spark, scratch):
     assert [r.total_kwh for r in read_segment_energy(spark, energy).collect()] == [120.0]
 
 
+def test_merge_looks_up_only_days_of_the_increment(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
+    base = ing.ingest(spark, rows, ing.halfhourly_rules(), ing.HH_KEYS, "Conso_moy", ing.HH_COLUMNS, os.path.join(scratch, "base"))
+    looked_up = []
+    monkeypatch.setattr(ing, "broadcast_if_small", lambda days, **_: looked_up.extend(days.collect()) or days)
+    ing.merge_increment(spark, base.clean_path, rows, os.path.join(scratch, "q"))
+    assert [r.Date for r in looked_up] == [dt.date(2014, 1, 1)]
+
+
 def test_stream_segment_energy_equals_batch(spark, small, scratch):
     from wattline.plans import streams
     got = streams.stream_segment_energy(spark, small, os.path.join(scratch, "s"))
