@@ -154,6 +154,12 @@ def test_segment_energy_takes_files_together(spark, scratch):
     assert [r.total_kwh for r in read_segment_energy(spark, energy).collect()] == [120.0]
 
 
+def test_latest_versions_are_counted_in_one_shuffle(spark):
+    rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
+    plan = ing.resolve_latest(rows, ing.HH_KEYS, "Conso_moy")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_merge_looks_up_only_days_of_the_increment(spark, scratch, monkeypatch):
     rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
     base = ing.ingest(spark, rows, ing.halfhourly_rules(), ing.HH_KEYS, "Conso_moy", ing.HH_COLUMNS, os.path.join(scratch, "base"))
