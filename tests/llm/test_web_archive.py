@@ -42,7 +42,8 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 def test_damaged_records_are_noticed(spark, tmp_path):
     folder = tmp_path / "archive"
     web_archive.write_archives(spark.createDataFrame([(1, "http://a.example/", "text")], "page_id long, url string, html string"), str(folder))
-    part = next(folder.glob("part-*"))
+    # Tasks without pages may leave empty files.
+    part = next(x for x in folder.glob("part-*") if x.stat().st_size)
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged" / "part-0").write_bytes(part.read_bytes().replace(b"text\r\n\r\n", b"test\r\n\r\n"))
     with pytest.raises(Exception, match="damaged"):
