@@ -160,6 +160,22 @@ def test_latest_versions_are_counted_in_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_latest_versions_with_texts_are_resolved_without_a_sort(spark, scratch):
+    rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
+    table = halfhourly_table(scratch)
+    upsert_batch(table, "Conso_moy", "Date")(rows, 0)
+    for found in [ing.resolve_latest(rows, ing.HH_KEYS, "Conso_moy")]:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_many_rows_are_resolved_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ing, "ROWS_PER_TASK", 1)
+    rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
+    found = ing.resolve_latest(rows, ing.HH_KEYS, "Conso_moy")
+    assert f", {len(hh_rows()) + 1}), REPARTITION" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_looks_up_only_days_of_the_increment(spark, scratch, monkeypatch):
     rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
     base = ing.ingest(spark, rows, ing.halfhourly_rules(), ing.HH_KEYS, "Conso_moy", ing.HH_COLUMNS, os.path.join(scratch, "base"))

@@ -261,3 +261,10 @@ def test_global_position_and_neighbours(spark):
     import pandas as pd
     want = pd.Series(vals, dtype=float).interpolate(limit_area="inside").tolist()
     approx(got, [None if (w is None or np.isnan(w)) else w for w in want], 1e-9)
+
+
+def test_coded_texts_keep_null_and_empty_apart(spark):
+    from wattline.operators.versions import latest_of_many
+    rows = [(1, None, "a", 1), (1, "", None, 2), (2, "", None, 2), (2, None, "", 3), (3, None, None, 1)]
+    df = spark.createDataFrame(rows, "k int, s string, t string, received_at int")
+    assert sorted(latest_of_many(df, ["k"]).collect()) == [(1, "", None, 2), (2, None, "", 3), (3, None, None, 1)]
