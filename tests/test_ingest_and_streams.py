@@ -164,7 +164,7 @@ def test_latest_versions_with_texts_are_resolved_without_a_sort(spark, scratch):
     rows = spark.createDataFrame(hh_rows(), SCHEMAS["halfhourly_load"])
     table = halfhourly_table(scratch)
     upsert_batch(table, "Conso_moy", "Date")(rows, 0)
-    for found in [ing.resolve_latest(rows, ing.HH_KEYS, "Conso_moy")]:
+    for found in (ing.resolve_latest(rows, ing.HH_KEYS, "Conso_moy"), table.read(spark)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "SortAggregate" not in plan
 

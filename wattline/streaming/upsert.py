@@ -1,10 +1,11 @@
 """Streaming upserts of the load feeds into keyed tables.
 
 The feed is read as a file stream in arrival order.  Each micro-batch keeps
-the latest version of every key it holds and appends those rows to the
+the latest version of every key it holds (and segment) and appends those rows to the
 table's log, partitioned by day; the table is the latest version per key over
 the log.  A micro-batch takes as many files as fit its size, and its rows are
-dealt to tasks by day, so that the log gets few files however the feed is cut.  Resolution keeps the greatest arrival time, so an older version
+dealt to tasks by day, so that the log gets few files however the feed is cut.
+Resolution keeps the greatest arrival time, so an older version
 arriving late changes nothing, a correction replaces the earlier value, and a
 micro-batch replayed after a restart (Spark re-runs the last uncommitted
 batch from the checkpoint) only appends copies that resolution collapses:
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.numeric import nan_to_null
-from ..operators.versions import latest_versions
+from ..operators.versions import latest_of_many, latest_versions, text_columns
 
 
 # Size of the feed files read in one micro-batch; a larger file is a batch of its own.
@@ -50,7 +51,7 @@ class KeyedTable:
         log = spark.read.parquet(self.log).select(*self.columns)
         if days is not None:
             log = log.where(F.col("Date").isin(days))
-        return latest_versions(log, self.keys, self.version)
+        return latest_of_many(log, self.keys, self.version)
 
     def append(self, batch: DataFrame, partition_col: str) -> None:
         batch.write.mode("append").partitionBy(partition_col).parquet(self.log)
@@ -84,7 +85,10 @@ def upsert_batch(table: KeyedTable, value: str, partition_col: str):
         # Both follow from the key, so one shuffle serves the resolution and the writing by day.
         place = {"_day": F.to_date(time), "_writer": F.pmod(F.hash(series), F.lit(WRITERS_PER_DAY))}
         rows = rows.withColumns(place).repartition(*place)
-        table.append(latest_versions(rows, [*table.keys, *place], table.version).drop(*place), partition_col)
+        # Texts are part of the key here, which spares a sort: a reading whose segment changes within
+        # the batch has a row for each in the log, and reading the table resolves them.
+        keys = [*table.keys, *place, *text_columns(rows, table.keys)]
+        table.append(latest_versions(rows, keys, table.version).drop(*place), partition_col)
     return run
 
 
