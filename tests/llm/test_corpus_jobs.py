@@ -313,3 +313,11 @@ def test_language_model_reaches_held_out_accuracy(spark):
     found = language_id.predict_languages(docs.where("doc_id >= 180"), model)
     assert found.where(F.col("lang") == F.col("lang_pred")).count() >= 58
     assert (model.weights == 0).mean() > 0.5
+
+
+def test_languages_are_learned_from_every_labelled_text(spark):
+    # Made up for the test: more texts than five shards take, and a rare language.
+    rows = spark.range(10_000).selectExpr("concat('text ', id) as text", "if(id % 1000 = 0, 'xx', 'en') as lang")
+    dealt, shards = language_id.deal_to_shards(rows, {"en": 9_990, "xx": 10})
+    assert shards == 5 and dealt.select("text").distinct().count() == 10_000
+    assert sorted(map(tuple, dealt.where("lang = 'xx'").groupBy("shard").count().collect())) == [(i, 10) for i in range(5)]

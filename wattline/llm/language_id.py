@@ -1,9 +1,10 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 The weights are learned with follow-the-regularised-leader steps under an
-elastic-net penalty, which keeps most of them at zero, on several shards of a
-bounded sample whose weights are averaged.  A temperature fitted on rows kept
-aside makes the scores read as probabilities.
+elastic-net penalty, which keeps most of them at zero.  All labelled rows are
+dealt to shards that learn side by side, and the weights of the shards are
+averaged.  A fifth of the texts is kept aside: a temperature fitted on all of
+these makes the scores read as probabilities.
 """
 
 from __future__ import annotations
@@ -16,13 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .words import prepare, slices
 
 SIZES = (2, 3)
 DIMENSIONS = 1 << 14
-# Labelled rows learned from, at most; n-gram statistics cover every labelled row.
-SAMPLE_ROWS = 8_000
-SHARDS = 4
+# Rows that learn together; more rows make more shards.
+SHARD_ROWS = 2_000
+LEAST_SHARDS = 4
+# Rows of each language in a shard, at least: those of rare languages go to several shards.
+LEAST_ROWS = 100
+# One in so many texts is kept aside.
+ASIDE = 5
+# Weights are averaged in so many blocks.
+BLOCKS = 64
+TEMPERATURES = np.geomspace(0.1, 10, 60)
 UNKNOWN = "und"
 # Share of the labelled rows kept aside that must reach the least score of a known language.
 CLEAN_SHARE = 0.999
@@ -86,11 +95,12 @@ def _sparse(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _learn(idf: np.ndarray, languages: list[str], alpha=0.3, beta=1.0, l1=0.02, l2=0.01, passes=3):
-    """Follow-the-regularised-leader over the rows of a shard."""
+    """Follow-the-regularised-leader over the rows of a shard, where all its languages weigh the same."""
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         z = np.zeros((DIMENSIONS, len(languages)))
         n = np.zeros_like(z)
         target = np.eye(len(languages))[[languages.index(x) for x in rows["lang"]]]
+        share = rows["lang"].map(len(rows) / rows["lang"].nunique() / rows["lang"].value_counts()).to_numpy(float)
         inputs = [_sparse(x, idf) for x in rows["text"]]
 
         def weights(z, n):
@@ -101,35 +111,64 @@ def _learn(idf: np.ndarray, languages: list[str], alpha=0.3, beta=1.0, l1=0.02,
                 codes, x = inputs[i]
                 w = weights(z[codes], n[codes])
                 score = np.exp((s := x @ w) - s.max())
-                slope = x[:, None] * (score / score.sum() - target[i])
+                slope = share[i] * x[:, None] * (score / score.sum() - target[i])
                 step = (np.sqrt(n[codes] + slope ** 2) - np.sqrt(n[codes])) / alpha
                 z[codes] += slope - step * w
                 n[codes] += slope ** 2
-        return pd.DataFrame({"weights": [weights(z, n).astype("<f4").tobytes()]})
+        blocks = weights(z, n).astype("<f4").reshape(BLOCKS, -1)
+        return pd.DataFrame({"block": range(BLOCKS), "weights": [x.tobytes() for x in blocks]})
     return learn
 
 
-def _temperature(scores: np.ndarray, right: np.ndarray) -> float:
-    """The temperature under which the right languages are most likely."""
-    def loss(t):
-        s = scores / t
-        return np.mean(np.log(np.exp(s - s.max(1, keepdims=True)).sum(1)) + s.max(1) - s[np.arange(len(s)), right])
-    return float(min(np.geomspace(0.1, 10, 60), key=loss))
-
-
-def _least_score(scores: np.ndarray, temperature: float) -> float:
-    """The calibrated score that all but a few of the labelled texts reach."""
-    s = scores / temperature
-    top = 1 / np.exp(s - s.max(1, keepdims=True)).sum(1)
-    return float(np.quantile(top, 1 - CLEAN_SHARE, method="lower"))
-
-
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    """The mean weights of one block over all shards."""
+    total = sum(np.frombuffer(x, "<f4").astype(float) for x in rows["weights"])
+    return pd.DataFrame({"block": rows["block"].iloc[:1], "weights": [(total / len(rows)).tobytes()]})
+
+
+def _losses(batches):
+    """How unlikely the right languages are under each temperature, summed over the rows."""
+    for rows in batches:
+        if len(rows):
+            scores, right = np.stack(rows["scores"]), rows["right"].to_numpy()
+            s = scores - scores.max(axis=1, keepdims=True)
+            own = s[np.arange(len(s)), right]
+            yield pd.DataFrame({"t": TEMPERATURES, "loss": [float((np.log(np.exp(s / t).sum(axis=1)) - own / t).sum()) for t in TEMPERATURES]})
+
+
+def _calibrated(scored: DataFrame) -> tuple[float, float]:
+    """The temperature under which the right languages are most likely, and the
+    score that all but a few of the texts reach under it."""
+    losses = scored.mapInPandas(_losses, "t double, loss double").groupBy("t").agg(F.sum("loss").alias("loss"))
+    best = losses.orderBy("loss", "t").first()
+    if best is None:
+        return 1.0, 0.0
+    terms = F.transform("scores", lambda x: F.exp((x - F.array_max("scores")) / best["t"]))
+    top = scored.select((1 / F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)).alias("top"))
+    place = int((scored.count() - 1) * (1 - CLEAN_SHARE))
+    return best["t"], top.orderBy("top").limit(place + 1).agg(F.max("top")).first()[0]
+
+
+def deal_to_shards(rows: DataFrame, sizes: dict[str, int]) -> tuple[DataFrame, int]:
+    """Every row of ``rows`` with the ``shard`` that learns from it, and the number
+    of shards.  Rows of a rare language are in several shards, so that each knows
+    all languages.  Copies of a text are spread like other rows."""
+    shards = max(LEAST_SHARDS, -(-sum(sizes.values()) // SHARD_ROWS))
+    copies = {lang: min(shards, max(1, -(-shards * LEAST_ROWS // n))) for lang, n in sizes.items()}
+    copies = F.element_at(F.create_map(*[F.lit(x) for pair in copies.items() for x in pair]), F.col("lang"))
+    first = F.floor(F.rand(42) * shards)
+    dealt = rows.select("text", "lang", first.alias("first"), copies.alias("copies"))
+    further = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("further")
+    return dealt.select("text", "lang", "first", further).select(
+        "text", "lang", F.pmod(F.col("first") + F.col("further"), F.lit(shards)).cast("int").alias("shard")), shards
+
+
+def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` (``text``, ``lang``); rows without either are left out.
 
     The set of languages is taken to be small.  Document frequencies cover all
-    rows; the weights come from about ``sample_rows`` of them, as many from each
-    language as there are, chosen by a hash of the text.
+    rows.  A hash of the text says which are kept aside for the calibration; the
+    weights come from all others.
     """
     prepare(labelled.sparkSession)
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -143,15 +182,13 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     if not languages:
         return LanguageModel([], idf, np.zeros((DIMENSIONS, 0)), 1.0)
 
-    each = sample_rows / len(languages)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n) * 1_000_000)])
-    draw = F.xxhash64("text")
-    sample = rows.where(F.pmod(draw, F.lit(1_000_000)) < F.element_at(share, F.col("lang"))).limit(2 * sample_rows)
-    sample = sample.withColumn("shard", F.pmod(F.shiftright(F.xxhash64("text"), 32), F.lit(SHARDS + 1)).cast("int"))
-    learned = sample.where(F.col("shard") < SHARDS).groupBy("shard").applyInPandas(_learn(idf, languages), "weights binary").collect()
-    if not learned:
+    aside = F.pmod(F.xxhash64("text"), F.lit(ASIDE)) == 0
+    dealt, shards = deal_to_shards(rows.where(~aside), sizes)
+    learned = dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(_learn(idf, languages), "block int, weights binary")
+    blocks = learned.groupBy("block").applyInPandas(_average, "block int, weights binary").collect()
+    if not blocks:
         return LanguageModel(languages, idf, np.zeros((DIMENSIONS, len(languages))), 1.0)
-    weights = np.mean([np.frombuffer(x["weights"], "<f4").reshape(DIMENSIONS, -1) for x in learned], axis=0)
+    weights = np.concatenate([np.frombuffer(x["weights"]) for x in sorted(blocks)]).reshape(DIMENSIONS, -1)
 
     def score(batches):
         for batch in batches:
@@ -159,12 +196,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
                 codes, x = _sparse(text, idf)
                 yield pa.RecordBatch.from_arrays([pa.array([languages.index(lang)]), pa.array([(x @ weights[codes]).tolist()])],
                                                  names=["right", "scores"])
-    aside = sample.where(F.col("shard") == SHARDS).mapInArrow(score, "right long, scores array<double>").collect()
-    if not aside:
-        return LanguageModel(languages, idf, weights, 1.0)
-    scores = np.array([x["scores"] for x in aside])
-    temperature = _temperature(scores, np.array([x["right"] for x in aside]))
-    return LanguageModel(languages, idf, weights, temperature, _least_score(scores, temperature))
+    scored = materialize(rows.where(aside).mapInArrow(score, "right long, scores array<double>"), "language_scores")
+    return LanguageModel(languages, idf, weights, *_calibrated(scored))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lang_pred",
