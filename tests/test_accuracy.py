@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 
 from wattline.models.fourier import FourierFeatures
 from wattline.plans import accuracy, medium_term
-from wattline.plans.inputs import daily_series
+from wattline.plans.inputs import daily_series, halfhourly_series
 from wattline.sources.catalog import read_table
 
 
@@ -105,6 +105,18 @@ def test_scores_of_all_jobs(spark, small):
         assert row.skill == pytest.approx(1 - np.mean(errors) / np.mean(naive))
 
 
+def test_half_hours_within_spans(spark, small):
+    whole = halfhourly_series(spark, small, ["Conso_moy"]).toPandas()
+    ends = whole.groupby("area").DateTime.max().sort_index().iloc[:3]
+    rows = [(area, (end - dt.timedelta(days=2)).to_pydatetime(), (end - dt.timedelta(days=1)).to_pydatetime()) for area, end in ends.items()]
+    spans = spark.createDataFrame(rows, "area string, first timestamp_ntz, last timestamp_ntz")
+    got = halfhourly_series(spark, small, ["Conso_moy"], spans=spans).toPandas()
+    want = pd.concat([whole[(whole.area == area) & whole.DateTime.between(first, last)] for area, first, last in rows])
+    assert len(want) > 0
+    both = (t.sort_values(["area", "DateTime"]).reset_index(drop=True) for t in (got, want))
+    pd.testing.assert_frame_equal(*both)
+
+
 def test_fourier_features_approach_the_kernel():
     x = np.random.default_rng(1).normal(size=(40, 5))
     waves = FourierFeatures(5, 20_000, gamma=0.2)(x)

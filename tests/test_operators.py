@@ -218,6 +218,15 @@ def test_recursive_fold(spark):
     approx(r, [3, 2.5, 2.25])
 
 
+def test_recursive_fold_computes_covariates_once(spark):
+    df = spark.sql("SELECT array(1D) AS hist, array(0D, 1D, 1D) AS coef, map(1, 1D, 2, 2D, 3, 3D) AS known")
+    exo = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: F.array(F.col("known")[i]))
+    found = df.withColumn("p", recursive_fold(F.col("hist"), exo, F.col("coef"), [1], 1, 3))
+    assert found.first().p == [2.0, 4.0, 7.0]
+    # A use inside the fold would be worked out again in each of its steps.
+    assert found._jdf.queryExecution().analyzed().toString().count("transform(") == 1
+
+
 def test_recursive_fold_unknown_covariate_stops_chain(spark):
     df = spark.createDataFrame([([4.0], [1.0, 0.5, 1.0])], "hist array<double>, coef array<double>")
     exo = F.array(F.array(F.lit(0.0)), F.lit(None).cast("array<double>"), F.array(F.lit(0.0)))
