@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -321,3 +322,16 @@ def test_languages_are_learned_from_every_labelled_text(spark):
     dealt, shards = language_id.deal_to_shards(rows, {"en": 9_990, "xx": 10})
     assert shards == 5 and dealt.select("text").distinct().count() == 10_000
     assert sorted(map(tuple, dealt.where("lang = 'xx'").groupBy("shard").count().collect())) == [(i, 10) for i in range(5)]
+
+
+def test_languages_of_many_texts_take_little_memory():
+    # Made up for the test: 9 MB of text, and weights without meaning.
+    texts = pa.array([" ".join(prose(i, 400)) for i in range(30)] * 100)
+    rng = np.random.default_rng(0)
+    model = language_id.LanguageModel(["aa", "bb", "cc"], rng.random(language_id.DIMENSIONS), rng.random((language_id.DIMENSIONS, 3)), 1.0)
+    tracemalloc.start()
+    found = language_id._chances(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and np.allclose(found[:30], found[-30:])
+    assert peak < 50_000_000

@@ -35,8 +35,10 @@ TEMPERATURES = np.geomspace(0.1, 10, 60)
 UNKNOWN = "und"
 # Share of the labelled rows kept aside that must reach the least score of a known language.
 CLEAN_SHARE = 0.999
-# UTF-8 bytes of text coded at a time: the codes take ten times as much memory.
-SLICE_BYTES = 3_000_000
+# UTF-8 bytes of text coded at a time: the codes take over thirty times as much memory.
+SLICE_BYTES = 250_000
+# Weights looked up at a time when texts are scored.
+SLICE_WEIGHTS = 1_000_000
 # Values of a text add up to this, so that weights stay near one.
 TOTAL = 30.0
 
@@ -200,6 +202,19 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, idf, weights, *_calibrated(scored))
 
 
+def _chances(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """How likely each language is for each text."""
+    table = np.column_stack([model.weights * model.idf[:, None], model.idf]).astype(np.float32)
+    found = [np.empty((0, len(model.languages)))]
+    for piece in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], limit=max(1, SLICE_WEIGHTS // table.shape[1])):
+        starts, codes = _coded(piece.column("text").to_pylist())
+        sums = sum(np.add.reduceat(table[row], starts, axis=0, dtype=np.float64) for row in codes)
+        s = TOTAL / model.temperature * sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9)
+        p = np.exp(s - s.max(axis=1, keepdims=True))
+        found.append(p / p.sum(axis=1, keepdims=True))
+    return np.concatenate(found)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lang_pred",
                       score: str = "lang_score") -> DataFrame:
     """``docs`` with the predicted language and its score from 0 to 1.  A text
@@ -209,19 +224,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
-        languages, idf, weights, temperature, _ = sent.value
-        table = np.column_stack([weights * idf[:, None], idf]).astype(np.float32)
-        langs, scores = [], []
-        part = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for piece in slices([part], limit=SLICE_BYTES):
-            starts, codes = _coded(piece.column("text").to_pylist())
-            sums = sum(np.add.reduceat(table[row], starts, axis=0, dtype=np.float64) for row in codes)
-            s = TOTAL / temperature * sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9)
-            p = np.exp(s - s.max(axis=1, keepdims=True))
-            p /= p.sum(axis=1, keepdims=True)
-            langs += [languages[i] for i in p.argmax(axis=1)]
-            scores += p.max(axis=1).tolist()
-        return pd.DataFrame({"lang": langs, "score": scores}, columns=["lang", "score"])
+        p = _chances(pa.array(texts, pa.string()), sent.value)
+        langs = [sent.value.languages[i] for i in p.argmax(axis=1)]
+        return pd.DataFrame({"lang": langs, "score": p.max(axis=1)}, columns=["lang", "score"])
 
     text = F.col(text_col)
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))

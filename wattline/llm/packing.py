@@ -23,6 +23,8 @@ from ..session import materialize
 from .tokens import word_tokenizer
 from .words import prepare, slices
 
+# UTF-8 bytes of text encoded at a time: token ids and their places take over twenty times as much memory.
+SLICE_BYTES = 1_000_000
 PIECES = ("doc_id {id}, piece int, start long, length long, ids_crc32 long, task int, nth long")
 
 
@@ -103,7 +105,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, limit: int, end_id: int,
     def cut(batches):
         encoder, task = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(limit + 1, np.int64)
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE_BYTES):
             bounds, ids = encoder.ids(part.column("text"))
             n = np.diff(bounds) + 1
             pieces = -(-n // limit)
